@@ -1,0 +1,28 @@
+"""Join helpers.
+
+The store list and the indicator table are dimension tables: small next to
+the feed, but they still grow with the business.  They are broadcast only
+after their row count has been measured against a bound; above it the join
+falls back to a shuffle join, where adaptive execution can still split skewed
+keys or switch to a broadcast from runtime sizes.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Dimension rows up to which a side is broadcast to every executor.
+DEFAULT_BROADCAST_ROWS = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int | None = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """``F.broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df``.
+
+    The count reads ``max_rows + 1`` rows at most.  ``max_rows=None`` leaves
+    the choice to Spark.
+    """
+    if max_rows is None:
+        return df
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df

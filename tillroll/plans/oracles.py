@@ -1,0 +1,8 @@
+"""Reference SQL (DuckDB dialect) stating what several queries return.
+
+Each statement reads the views dept_weekly, store_master and
+store_week_features.  They are independent restatements used by the tests to
+check the Spark plans; they are not used to run anything.
+"""
+
+ORACLES: dict[str, str] = {}
