@@ -73,6 +73,15 @@ def input_paths(data_dir: str) -> dict[str, str]:
     }
 
 
+def feed_arrivals(data_dir: str) -> str:
+    """Glob of the feed's arrival files in a data folder, for streaming reads.
+
+    Matches ``dept_weekly.parquet`` and later drops such as
+    ``dept_weekly-0001.parquet`` (files or folders).
+    """
+    return f"{data_dir.rstrip('/')}/dept_weekly*.parquet"
+
+
 def read_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(feed, stores, features) read from a data folder."""
     p = input_paths(data_dir)
