@@ -22,6 +22,11 @@ from tillroll.functions.exprs import (
     round_half_away,
     safe_divide,
 )
+from tillroll.functions.sql_text import CENTS
+from tillroll.functions.sql_text import mean as _m
+from tillroll.functions.sql_text import money as _money
+from tillroll.functions.sql_text import round_ratio as _rr
+from tillroll.operators.load import WIDE_CTE
 from tillroll.sources.schemas import MARKDOWNS
 
 VALUE = "weekly_sales"
@@ -367,3 +372,151 @@ def indicator_weekly_means(features: DataFrame) -> DataFrame:
         mean_of("cpi"),
         mean_of("unemployment"),
     )
+
+
+# Reference SQL (DuckDB) for the queries above; see tillroll.operators.load.WIDE_CTE.
+
+_W = "WITH " + WIDE_CTE
+
+OVERALL_KPIS_SQL = _W + f"""
+SELECT CAST({_rr("s", "10000000")} AS DOUBLE) / 10000 AS total_billions,
+       CAST({_rr("s", "n")} AS DOUBLE) / 100 AS mean_sales
+FROM (SELECT sum({CENTS}) AS s, count(*) AS n FROM w)
+"""
+
+TOTAL_BY_DATE_SQL = _W + f"SELECT week_date, {_money(f'sum({CENTS})')} AS total FROM c GROUP BY week_date ORDER BY week_date"
+
+MEAN_BY_DATE_SQL = _W + f"SELECT week_date, {_m(f'sum({CENTS})', 'count(*)')} AS mean_sales FROM c GROUP BY week_date"
+
+MEAN_BY_DATE_ROUNDED_SQL = _W + f"""
+SELECT week_date, CAST({_rr("s", "n")} AS DOUBLE) / 100 AS mean_sales
+FROM (SELECT week_date, sum({CENTS}) AS s, count(*) AS n FROM w GROUP BY week_date)
+ORDER BY week_date
+"""
+
+TOTAL_BY_STORE_SQL = _W + f"SELECT store_id, {_money(f'sum({CENTS})')} AS total FROM c GROUP BY store_id"
+
+HOLIDAY_MEAN_SQL = _W + f"""
+SELECT CASE WHEN is_holiday THEN 'Holiday' ELSE 'Non-Holiday' END AS label,
+       {_m(f'sum({CENTS})', 'count(*)')} AS mean_sales
+FROM c WHERE is_holiday IS NOT NULL GROUP BY 1 ORDER BY 2 DESC
+"""
+
+TOP_STORES_BY_TOTAL_SQL = _W + f"""
+SELECT store_id, {_money("s")} AS total
+FROM (SELECT store_id, sum({CENTS}) AS s FROM c GROUP BY store_id)
+ORDER BY s DESC, store_id LIMIT 10
+"""
+
+BOTTOM_STORES_BY_TOTAL_SQL = _W + f"""
+SELECT store_id, {_money("s")} AS total
+FROM (SELECT store_id, sum({CENTS}) AS s FROM c GROUP BY store_id)
+ORDER BY s ASC, store_id LIMIT 10
+"""
+
+TOP_STORES_BY_SCALED_TOTAL_SQL = _W + f"""
+SELECT store_id, CAST({_rr("s", "100000000")} AS DOUBLE) / 100 AS total_hundred_millions
+FROM (SELECT store_id, sum({CENTS}) AS s FROM w GROUP BY store_id)
+ORDER BY total_hundred_millions DESC, store_id LIMIT 10
+"""
+
+TOP_STORES_BY_MEAN_SQL = _W + f"""
+SELECT store_id, {_m(f'sum({CENTS})', 'count(*)')} AS mean_sales
+FROM w GROUP BY store_id ORDER BY mean_sales DESC, store_id LIMIT 10
+"""
+
+TOTAL_BY_STORE_TYPE_SQL = _W + f"""
+SELECT store_format, count(DISTINCT store_id) AS stores, count(*) AS rows,
+       {_money(f'sum({CENTS})')} AS total, {_m(f'sum({CENTS})', 'count(*)')} AS mean_sales
+FROM (SELECT *, nullif(upper(trim(store_type)), '') AS store_format FROM c)
+GROUP BY store_format
+"""
+
+TOTAL_BY_DEPT_SQL = _W + f"""
+SELECT dept_id, count(DISTINCT store_id) AS stores, count(*) AS rows, {_money(f'sum({CENTS})')} AS total
+FROM c GROUP BY dept_id
+"""
+
+TOP_DEPTS_BY_TOTAL_SQL = _W + f"""
+SELECT dept_id, {_money("s")} AS total
+FROM (SELECT dept_id, sum({CENTS}) AS s FROM c GROUP BY dept_id)
+ORDER BY s DESC, dept_id LIMIT 10
+"""
+
+TOP_DEPTS_PER_STORE_SQL = _W + f"""
+SELECT store_id, dept_id, CAST(rank AS INTEGER) AS rank, {_money("s")} AS total FROM (
+  SELECT store_id, dept_id, s,
+         row_number() OVER (PARTITION BY store_id ORDER BY s DESC, dept_id) AS rank
+  FROM (SELECT store_id, dept_id, sum({CENTS}) AS s FROM c GROUP BY store_id, dept_id))
+WHERE rank <= 3
+"""
+
+STORE_SUMMARY_SQL = _W + f"""
+SELECT store_id, min(week_date) AS first_week, max(week_date) AS last_week,
+       count(DISTINCT week_date) AS weeks, count(DISTINCT dept_id) AS depts, count(*) AS rows,
+       {_money(f'sum({CENTS})')} AS total, {_m(f'sum({CENTS})', 'count(*)')} AS mean_sales
+FROM c GROUP BY store_id
+"""
+
+NEGATIVE_SALES_BY_STORE_SQL = _W + f"""
+SELECT store_id, count(*) AS rows, count(*) FILTER (WHERE weekly_sales < 0) AS negative_rows,
+       {_money(f'sum({CENTS}) FILTER (WHERE weekly_sales < 0)')} AS negative_total
+FROM c GROUP BY store_id HAVING count(*) FILTER (WHERE weekly_sales < 0) > 0
+"""
+
+SALES_PER_SQUARE_FOOT_SQL = _W + f"""
+SELECT store_id, store_size, {_money("s")} AS total, {_money("s")} / store_size AS per_sqft
+FROM (SELECT store_id, store_size, sum({CENTS}) AS s FROM c
+      WHERE store_size IS NOT NULL AND store_size <> 0 GROUP BY store_id, store_size)
+"""
+
+STORE_DEPT_SHARE_SQL = _W + f"""
+SELECT store_id, dept_id, {_money("s")} AS total, {_money("st")} AS store_total,
+       CASE WHEN st = 0 THEN NULL ELSE CAST(s AS DOUBLE) / CAST(st AS DOUBLE) END AS share
+FROM (SELECT store_id, dept_id, s, sum(s) OVER (PARTITION BY store_id) AS st
+      FROM (SELECT store_id, dept_id, sum({CENTS}) AS s FROM c GROUP BY store_id, dept_id))
+"""
+
+STORE_CONCENTRATION_SQL = _W + f"""
+SELECT store_id, rank, {_money("s")} AS total,
+       CASE WHEN g = 0 THEN NULL ELSE CAST(s AS DOUBLE) / CAST(g AS DOUBLE) END AS share,
+       CASE WHEN g = 0 THEN NULL ELSE CAST(cum AS DOUBLE) / CAST(g AS DOUBLE) END AS cumulative_share
+FROM (SELECT store_id, s,
+             row_number() OVER (ORDER BY s DESC, store_id) AS rank,
+             sum(s) OVER (ORDER BY s DESC, store_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cum,
+             sum(s) OVER () AS g
+      FROM (SELECT store_id, sum({CENTS}) AS s FROM c GROUP BY store_id))
+"""
+
+HOLIDAY_LIFT_BY_STORE_SQL = _W + f"""
+SELECT store_id, {_m("hs", "hn")} AS holiday_mean, {_m("os", "onr")} AS other_mean,
+       CASE WHEN hn > 0 AND onr > 0 AND os <> 0
+            THEN (CAST(hs AS DOUBLE) * onr) / (CAST(os AS DOUBLE) * hn) - 1 END AS lift
+FROM (SELECT store_id,
+             sum({CENTS}) FILTER (WHERE is_holiday) AS hs, count(*) FILTER (WHERE is_holiday) AS hn,
+             sum({CENTS}) FILTER (WHERE NOT is_holiday) AS os, count(*) FILTER (WHERE NOT is_holiday) AS onr
+      FROM c WHERE is_holiday IS NOT NULL GROUP BY store_id)
+"""
+
+CALENDAR_ROLLUP_SQL = _W + f"""
+SELECT CASE grouping(y, q, m) WHEN 0 THEN 'month' WHEN 1 THEN 'quarter' WHEN 3 THEN 'year' ELSE 'all' END AS level,
+       CAST(y AS INTEGER) AS year, CAST(q AS INTEGER) AS quarter, CAST(m AS INTEGER) AS month,
+       count(*) AS rows, {_money(f'sum({CENTS})')} AS total
+FROM (SELECT year(week_date) AS y, quarter(week_date) AS q, month(week_date) AS m, weekly_sales FROM c)
+GROUP BY ROLLUP (y, q, m)
+"""
+
+INDICATOR_WEEKLY_MEANS_SQL = """
+SELECT week_date, count(DISTINCT store_id) AS stores,
+       avg(fuel_price) FILTER (WHERE NOT isnan(fuel_price)) AS mean_fuel_price,
+       avg(cpi) FILTER (WHERE NOT isnan(cpi)) AS mean_cpi,
+       avg(unemployment) FILTER (WHERE NOT isnan(unemployment)) AS mean_unemployment
+FROM store_week_features GROUP BY week_date
+"""
+
+MARKDOWN_PRESENCE_EFFECT_SQL = _W + " UNION ALL ".join(
+    f"""SELECT '{m}' AS markdown, p AS present, count(*) AS rows, {_m(f'sum({CENTS})', 'count(*)')} AS mean_sales
+FROM (SELECT *, ({m} IS NOT NULL AND NOT isnan({m})) AS p FROM c) GROUP BY p
+"""
+    for m in MARKDOWNS
+)

@@ -120,3 +120,44 @@ def fill_markdowns(wide: DataFrame, fill_value: float = 0.0) -> DataFrame:
             for c in MARKDOWNS
         }
     ).select(*wide.columns)
+
+
+# Reference SQL (DuckDB) for the wide table W and its cleaned form C, over the
+# views dept_weekly, store_master and store_week_features.  Query oracles
+# start with "WITH " + WIDE_CTE.
+WIDE_CTE = """
+w AS (
+  SELECT f.store_id, f.dept_id, f.week_date, f.weekly_sales, f.is_holiday, f.loaded_at,
+         s.store_type, s.store_size,
+         x.fuel_price, x.markdown1, x.markdown2, x.markdown3, x.markdown4, x.markdown5,
+         x.cpi, x.unemployment
+  FROM dept_weekly f
+  LEFT JOIN store_master s ON f.store_id = s.store_id
+  LEFT JOIN store_week_features x
+    ON f.store_id = x.store_id AND f.week_date = x.week_date
+   AND f.is_holiday IS NOT DISTINCT FROM x.is_holiday
+  WHERE f.weekly_sales IS NOT NULL AND NOT isnan(f.weekly_sales)
+),
+c AS (SELECT DISTINCT * FROM w)
+"""
+
+LOAD_WEEKLY_SALES_SQL = "WITH " + WIDE_CTE + "SELECT * FROM w"
+
+DEDUPE_WEEKLY_SALES_SQL = "WITH " + WIDE_CTE + "SELECT * FROM c"
+
+DROP_MISSING_SALES_SQL = """
+SELECT * FROM dept_weekly WHERE weekly_sales IS NOT NULL AND NOT isnan(weekly_sales)
+"""
+
+ENRICH_WITH_STORES_SQL = """
+SELECT f.*, s.store_type, s.store_size
+FROM dept_weekly f LEFT JOIN store_master s ON f.store_id = s.store_id
+"""
+
+ENRICH_WITH_FEATURES_SQL = """
+SELECT f.*, x.fuel_price, x.markdown1, x.markdown2, x.markdown3, x.markdown4, x.markdown5,
+       x.cpi, x.unemployment
+FROM dept_weekly f LEFT JOIN store_week_features x
+  ON f.store_id = x.store_id AND f.week_date = x.week_date
+ AND f.is_holiday IS NOT DISTINCT FROM x.is_holiday
+"""
