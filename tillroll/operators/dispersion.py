@@ -18,6 +18,10 @@ from tillroll.functions.exprs import (
     round_half_away,
     safe_divide,
 )
+from tillroll.functions.sql_text import CENTS
+from tillroll.functions.sql_text import mean as _m
+from tillroll.functions.sql_text import round_ratio as _rr
+from tillroll.operators.load import WIDE_CTE
 from tillroll.operators.quantiles import exact_quantiles
 
 VALUE = "weekly_sales"
@@ -184,3 +188,73 @@ def approx_active_series_by_week(feed: DataFrame, rsd: float = 0.01) -> DataFram
         F.count(F.lit(1)).alias("rows"),
         F.approx_count_distinct(F.struct("store_id", "dept_id"), rsd).alias("approx_series"),
     )
+
+
+# Reference SQL (DuckDB) for the queries above; see tillroll.operators.load.WIDE_CTE.
+_W = "WITH " + WIDE_CTE
+_LAB = "CASE WHEN is_holiday THEN 'Holiday' ELSE 'Non-Holiday' END"
+_MS = f"{_m(f'sum({CENTS})', 'count(*)')} AS mean_sales, stddev_samp(weekly_sales) AS std_sales"
+
+STORE_MEAN_STD_SQL = _W + f"SELECT store_id, {_MS} FROM c GROUP BY store_id"
+
+STORE_CV_SQL = _W + f"""
+SELECT *, CASE WHEN mean_sales <> 0 THEN std_sales / mean_sales END AS cv
+FROM (SELECT store_id, {_MS} FROM c GROUP BY store_id)
+"""
+
+TOP_VOLATILE_STORES_SQL = f"SELECT * FROM ({STORE_CV_SQL}) ORDER BY cv DESC NULLS LAST, store_id LIMIT 10"
+
+HOLIDAY_CV_SQL = _W + f"""
+SELECT *, CASE WHEN mean_sales <> 0 THEN std_sales / mean_sales END AS cv
+FROM (SELECT {_LAB} AS label, {_MS} FROM c WHERE is_holiday IS NOT NULL GROUP BY 1)
+"""
+
+STORE_DEPT_CV_SQL = _W + f"""
+SELECT store_id, dept_id, rows, mean_sales, std_sales,
+       CASE WHEN mean_sales <> 0 THEN std_sales / mean_sales END AS cv
+FROM (SELECT store_id, dept_id, count(*) AS rows, {_MS} FROM c GROUP BY store_id, dept_id)
+"""
+
+STORE_CV_POPULATION_SQL = _W + f"""
+SELECT store_id, CAST({_rr("CAST(k AS HUGEINT) * n * 100", "s")} AS DOUBLE) / 100 AS cv
+FROM (SELECT store_id, sum({CENTS}) AS s, count(*) AS n,
+             CAST(round(CAST(CAST(stddev_pop(weekly_sales) AS VARCHAR) AS DECIMAL(38, 20)), 2) * 100 AS BIGINT) AS k
+      FROM w GROUP BY store_id)
+ORDER BY cv DESC NULLS LAST, store_id
+"""
+
+_FENCES = f"""
+SELECT label, q[1] AS q1, q[2] AS median, q[3] AS q3,
+       q[1] - 1.5 * (q[3] - q[1]) AS lo, q[3] + 1.5 * (q[3] - q[1]) AS hi
+FROM (SELECT {_LAB} AS label, quantile_cont(weekly_sales, [0.25, 0.5, 0.75]) AS q
+      FROM c WHERE is_holiday IS NOT NULL GROUP BY 1)
+"""
+
+HOLIDAY_BOX_STATS_SQL = _W + f"""
+, fences AS ({_FENCES}),
+labelled AS (SELECT {_LAB} AS label, weekly_sales FROM c WHERE is_holiday IS NOT NULL)
+SELECT f.label, f.q1, f.median, f.q3,
+       least(min(v.weekly_sales) FILTER (WHERE v.weekly_sales BETWEEN f.lo AND f.hi), f.q1) AS low_whisker,
+       greatest(max(v.weekly_sales) FILTER (WHERE v.weekly_sales BETWEEN f.lo AND f.hi), f.q3) AS high_whisker,
+       count(*) FILTER (WHERE v.weekly_sales < f.lo OR v.weekly_sales > f.hi) AS outliers
+FROM fences f JOIN labelled v ON v.label = f.label
+GROUP BY f.label, f.q1, f.median, f.q3
+"""
+
+HOLIDAY_OUTLIERS_SQL = _W + f"""
+, fences AS ({_FENCES})
+SELECT c.store_id, c.dept_id, c.week_date, c.weekly_sales, c.is_holiday, c.loaded_at, f.label
+FROM c JOIN fences f ON f.label = (CASE WHEN c.is_holiday THEN 'Holiday' ELSE 'Non-Holiday' END)
+WHERE c.is_holiday IS NOT NULL AND (c.weekly_sales < f.lo OR c.weekly_sales > f.hi)
+"""
+
+SERIES_ANOMALIES_SQL = _W + f"""
+SELECT * FROM (
+  SELECT c.store_id, c.dept_id, c.week_date, c.weekly_sales, c.loaded_at, s.series_mean, s.series_std,
+         (c.weekly_sales - s.series_mean) / s.series_std AS z
+  FROM c JOIN (SELECT store_id, dept_id, {_m(f'sum({CENTS})', 'count(*)')} AS series_mean,
+                      stddev_samp(weekly_sales) AS series_std
+               FROM c GROUP BY store_id, dept_id) s USING (store_id, dept_id)
+  WHERE s.series_std IS NOT NULL AND s.series_std <> 0)
+WHERE abs(z) > 3
+"""
