@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.exprs import cents, is_present, money_from_cents
+from tillroll.functions.sql_text import CENTS
+from tillroll.functions.sql_text import money as _money
 from tillroll.sources.schemas import FEED_COLUMNS
 
 KEY = ["store_id", "dept_id", "week_date"]
@@ -153,3 +155,57 @@ def series_gaps(feed: DataFrame) -> DataFrame:
             (F.floor(F.datediff("last_week", "first_week") / 7) + 1 - F.col("weeks_present")).cast("long"),
         )
     )
+
+
+# Reference SQL (DuckDB) for the queries above.
+_PRES = "(weekly_sales IS NOT NULL AND NOT isnan(weekly_sales))"
+_LATEST = f"""
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY store_id, dept_id, week_date
+    ORDER BY loaded_at DESC, {_PRES} DESC, CASE WHEN {_PRES} THEN weekly_sales END DESC NULLS LAST,
+             is_holiday DESC NULLS LAST) AS rn
+  FROM dept_weekly {{where}}) WHERE rn = 1
+"""
+
+UPSERT_WEEKLY_SALES_SQL = f"SELECT * FROM ({_LATEST.format(where='')}) WHERE {_PRES}"
+
+SALES_AS_OF_SQL = f"""SELECT * FROM ({_LATEST.format(where="WHERE loaded_at <= TIMESTAMPTZ '2023-07-01 00:00:00+00'")}) WHERE {_PRES}"""
+
+RESTATED_KEYS_SQL = """
+SELECT store_id, dept_id, week_date, count(DISTINCT (weekly_sales, is_holiday, loaded_at)) AS versions,
+       min(loaded_at) AS first_loaded_at, max(loaded_at) AS last_loaded_at
+FROM dept_weekly GROUP BY ALL HAVING count(DISTINCT (weekly_sales, is_holiday, loaded_at)) >= 2
+"""
+
+RESTATEMENT_IMPACT_BY_WEEK_SQL = f"""
+WITH v AS (
+  SELECT store_id, dept_id, week_date, CASE WHEN {_PRES} THEN {CENTS} ELSE 0 END AS c,
+         row_number() OVER (PARTITION BY store_id, dept_id, week_date
+           ORDER BY loaded_at ASC, {_PRES} DESC, CASE WHEN {_PRES} THEN weekly_sales END DESC NULLS LAST) AS r_first,
+         row_number() OVER (PARTITION BY store_id, dept_id, week_date
+           ORDER BY loaded_at DESC, {_PRES} DESC, CASE WHEN {_PRES} THEN weekly_sales END DESC NULLS LAST) AS r_last
+  FROM dept_weekly),
+k AS (SELECT store_id, dept_id, week_date,
+             max(c) FILTER (WHERE r_first = 1) AS f, max(c) FILTER (WHERE r_last = 1) AS l
+      FROM v GROUP BY ALL)
+SELECT week_date, count(*) FILTER (WHERE f <> l) AS restated_keys,
+       {_money("sum(f)")} AS first_total, {_money("sum(l)")} AS latest_total, {_money("sum(l - f)")} AS change
+FROM k GROUP BY week_date
+"""
+
+LATE_ARRIVALS_SQL = """
+SELECT store_id, count(*) AS total_rows, count(*) FILTER (WHERE d > 7 * 86400000000) AS late_rows,
+       count(*) FILTER (WHERE d > 7 * 86400000000) / count(*) AS late_share,
+       CAST(floor(max(d) / 86400000000) AS BIGINT) AS max_delay_days
+FROM (SELECT store_id, epoch_us(loaded_at) - CAST(date_diff('day', DATE '1970-01-01', week_date) AS BIGINT) * 86400000000 AS d
+      FROM dept_weekly)
+GROUP BY store_id
+"""
+
+SERIES_GAPS_SQL = f"""
+SELECT store_id, dept_id, min(week_date) AS first_week, max(week_date) AS last_week,
+       count(DISTINCT week_date) AS weeks_present,
+       CAST(floor(date_diff('day', min(week_date), max(week_date)) / 7) + 1 - count(DISTINCT week_date) AS BIGINT) AS missing_weeks
+FROM dept_weekly WHERE {_PRES} GROUP BY store_id, dept_id
+"""

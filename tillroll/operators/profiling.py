@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.functions.exprs import cents, is_present, mean_from_cents
+from tillroll.operators.load import WIDE_CTE
 from tillroll.operators.quantiles import exact_quantiles
 
 VALUE = "weekly_sales"
@@ -172,3 +173,46 @@ PREVIEW_ORDER = [
 def preview_rows(wide: DataFrame, n: int = 5) -> DataFrame:
     """The first n rows in a total, repeatable order (ascending, NULL first)."""
     return wide.orderBy(*[F.asc_nulls_first(c) for c in PREVIEW_ORDER]).limit(n)
+
+
+# Reference SQL (DuckDB) for the queries above; see tillroll.operators.load.WIDE_CTE.
+_W = "WITH " + WIDE_CTE
+_DOUBLES = {VALUE, "fuel_price", "markdown1", "markdown2", "markdown3", "markdown4", "markdown5", "cpi", "unemployment"}
+_WIDE_ORDER = [
+    "store_id", "dept_id", "week_date", VALUE, "is_holiday", "loaded_at", "store_type", "store_size",
+    "fuel_price", "markdown1", "markdown2", "markdown3", "markdown4", "markdown5", "cpi", "unemployment",
+]
+
+
+def _missing(c: str) -> str:
+    return f"({c} IS NULL OR isnan({c}))" if c in _DOUBLES else f"({c} IS NULL)"
+
+
+LOADED_ROW_COUNT_SQL = _W + "SELECT count(*) AS row_count FROM w"
+
+MISSING_VALUE_COUNTS_SQL = _W + " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {_missing(c)}) AS missing FROM w\n" for c in _WIDE_ORDER
+)
+
+DUPLICATE_ROW_COUNT_SQL = _W + "SELECT (SELECT count(*) FROM w) - (SELECT count(*) FROM c) AS duplicate_rows"
+
+PREVIEW_ROWS_SQL = _W + "SELECT * FROM w ORDER BY " + ", ".join(f"{c} ASC NULLS FIRST" for c in PREVIEW_ORDER) + " LIMIT 5"
+
+
+def _num_sql(c: str) -> str:
+    if c == "is_holiday":
+        return "CAST(CAST(is_holiday AS INTEGER) AS DOUBLE)"
+    if c == "week_date":
+        return "CAST(date_diff('day', DATE '1970-01-01', week_date) AS DOUBLE)"
+    return f"CAST({c} AS DOUBLE)"
+
+
+DESCRIBE_NUMERIC_SQL = _W + " UNION ALL ".join(
+    f"""SELECT '{c}' AS column_name, count(v) AS count,
+       {"CAST(sum(CAST(round(v * 100) AS BIGINT)) AS DOUBLE) / CAST(count(v) * 100 AS DOUBLE)" if c == VALUE else "avg(v)"} AS mean,
+       {"CAST(NULL AS DOUBLE)" if c == "week_date" else "stddev_samp(v)"} AS std, min(v) AS min,
+       quantile_cont(v, 0.25) AS q25, quantile_cont(v, 0.5) AS q50, quantile_cont(v, 0.75) AS q75, max(v) AS max
+FROM (SELECT {_num_sql(c)} AS v FROM w) WHERE v IS NOT NULL AND NOT isnan(v)
+"""
+    for c in DESCRIBED
+)

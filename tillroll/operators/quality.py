@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.exprs import is_missing, is_present, normalized_store_type
+from tillroll.operators.load import WIDE_CTE
 from tillroll.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small
 from tillroll.sources.schemas import FEED_COLUMNS
 
@@ -193,3 +194,56 @@ def load_audit_counts(feed: DataFrame, stores: DataFrame, features: DataFrame, w
         .unionByName(cnt(wide, "weekly_sales_wide"))
     )
 
+
+
+# Reference SQL (DuckDB) for the queries above; see tillroll.operators.load.WIDE_CTE.
+_PRES = "(weekly_sales IS NOT NULL AND NOT isnan(weekly_sales))"
+_XKEY = """EXISTS (SELECT 1 FROM store_week_features x WHERE x.store_id = f.store_id
+           AND x.week_date = f.week_date AND x.is_holiday IS NOT DISTINCT FROM f.is_holiday)"""
+
+LOAD_QUALITY_SUMMARY_SQL = "WITH " + WIDE_CTE + f"""
+SELECT count(*) AS wide_rows, count(DISTINCT store_id) AS distinct_stores,
+       count(*) FILTER (WHERE store_id NOT IN (SELECT store_id FROM store_master)) AS rows_without_store,
+       count(*) FILTER (WHERE NOT {_XKEY}) AS rows_without_features,
+       (SELECT count(*) FROM dept_weekly WHERE NOT {_PRES}) AS dropped_rows,
+       count(*) FILTER (WHERE weekly_sales < 0) AS negative_rows,
+       count(*) FILTER (WHERE is_holiday) AS holiday_rows
+FROM w f
+"""
+
+FEATURE_COVERAGE_BY_STORE_SQL = f"""
+SELECT store_id, count(*) AS rows, count(*) FILTER (WHERE {_XKEY}) AS covered_rows,
+       count(*) FILTER (WHERE {_XKEY}) / count(*) AS coverage
+FROM dept_weekly f WHERE {_PRES} GROUP BY store_id
+"""
+
+HOLIDAY_FLAG_MISMATCH_SQL = f"""
+SELECT store_id, week_date, count(*) AS unmatched_rows
+FROM dept_weekly f
+WHERE {_PRES}
+  AND EXISTS (SELECT 1 FROM store_week_features x WHERE x.store_id = f.store_id AND x.week_date = f.week_date)
+  AND NOT {_XKEY}
+GROUP BY store_id, week_date
+"""
+
+DIMENSION_KEY_DUPLICATES_SQL = """
+SELECT 'store_master' AS table_name, store_id, CAST(NULL AS DATE) AS week_date, count(*) AS copies
+FROM store_master GROUP BY store_id HAVING count(*) > 1
+UNION ALL
+SELECT 'store_week_features', store_id, week_date, count(*)
+FROM store_week_features GROUP BY store_id, week_date HAVING count(*) > 1
+"""
+
+VALIDATE_AND_QUARANTINE_FEED_SQL = f"""
+SELECT f.*, CASE WHEN NOT {_PRES} THEN 'missing_sales'
+                 WHEN is_holiday IS NULL THEN 'missing_holiday_flag'
+                 WHEN store_id NOT IN (SELECT store_id FROM store_master) THEN 'unknown_store' END AS reason
+FROM dept_weekly f
+"""
+
+LOAD_AUDIT_SQL = "WITH " + WIDE_CTE + """
+SELECT 'dept_weekly' AS table_name, (SELECT count(*) FROM dept_weekly) AS row_count
+UNION ALL SELECT 'store_master', (SELECT count(*) FROM store_master)
+UNION ALL SELECT 'store_week_features', (SELECT count(*) FROM store_week_features)
+UNION ALL SELECT 'weekly_sales_wide', (SELECT count(*) FROM w)
+"""
