@@ -2,20 +2,23 @@
 
 Spark's exact ``percentile`` aggregate keeps every distinct value of a group
 in one task's memory, which fails once a group (say, all non-holiday rows) is
-large.  This operator finds order statistics the way a distributed sort does:
+large.  This operator finds order statistics the way a distributed sort does,
+over value counts rather than raw rows:
 
-1. range-partition (group, value) over many tasks (Spark samples the keys to
-   balance the ranges) and sort each partition locally;
-2. number the rows of each partition in that order; the partition index and
-   the row's position inside it both come from ``monotonically_increasing_id``
-   evaluated right after the local sort, so no further shuffle is needed;
-3. per (partition, group), a small aggregate gives the slice's size and first
-   position; a window over those few rows turns them into the global rank at
-   which each partition's slice of a group starts;
-4. keep only the rows whose global rank is one of the wanted order statistics.
+1. count each distinct (group, value) with a partial aggregate, so a value
+   repeated millions of times is one row and never a hot spot;
+2. range-partition those counts by (group, value) over many tasks (Spark
+   samples the keys to balance the ranges) and record each row's partition;
+   this result is materialised with a reliable ``checkpoint()`` into the
+   shared checkpoint folder, because the partition numbers are only valid
+   for this one partitioning (it also cuts the lineage);
+3. within each (partition, group), a running sum of counts in value order
+   gives every value the span of ranks it occupies locally; a small table of
+   per-partition totals turns those into global ranks;
+4. keep the few values whose rank span holds a wanted order statistic.
 
-Quantile p of n values sits at position p(n-1) counted from 0 and is
-interpolated between the values at the floor and ceiling of that position.
+Quantile p of n values sits at rank p(n-1) counted from 0 and is
+interpolated between the values at the floor and ceiling of that rank.
 """
 
 from __future__ import annotations
@@ -25,8 +28,6 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.exprs import is_present
 
-_ROW_BITS = 33  # monotonically_increasing_id keeps the row number in the low 33 bits
-
 
 def exact_quantiles(
     df: DataFrame,
@@ -47,50 +48,56 @@ def exact_quantiles(
     spark = df.sparkSession
     parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
 
-    vals = df.where(is_present(value)).select(*g, F.col(value).cast("double").alias("_v"))
-    ordered = (
-        vals.repartitionByRange(parts, *g, "_v")
-        .sortWithinPartitions(*g, "_v")
-        .withColumn("_id", F.monotonically_increasing_id())
-        .withColumns(
-            {
-                "_pid": F.shiftright("_id", _ROW_BITS),
-                "_pos": F.col("_id").bitwiseAND(F.lit((1 << _ROW_BITS) - 1)),
-            }
-        )
+    counts = (
+        df.where(is_present(value))
+        .select(*g, F.col(value).cast("double").alias("_v"))
+        .groupBy(*g, "_v")
+        .agg(F.count(F.lit(1)).alias("_c"))
     )
-
-    # Small: one row per (group, partition) holding part of the group.
-    slices = ordered.groupBy(*g, "_pid").agg(
-        F.count(F.lit(1)).alias("_k"), F.min("_pos").alias("_first")
+    ranged = (
+        counts.repartitionByRange(parts, *g, "_v")
+        .withColumn("_pid", F.spark_partition_id())
+        .checkpoint(eager=True)
     )
+
+    # per (group, partition): values held and where the partition's slice starts
+    slices = ranged.groupBy(*g, "_pid").agg(F.sum("_c").alias("_k"))
     before = Window.partitionBy(*g).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    whole = Window.partitionBy(*g)
     slices = slices.withColumns(
         {
             "_off": F.coalesce(F.sum("_k").over(before), F.lit(0)),
-            "n": F.sum("_k").over(whole),
+            "n": F.sum("_k").over(Window.partitionBy(*g)),
         }
     )
     targets = []
-    for i, p in enumerate(probs):
+    for p in probs:
         pos = F.lit(float(p)) * (F.col("n") - 1)
         targets += [F.floor(pos), F.ceil(pos)]
-    slices = slices.withColumn("_want", F.array_distinct(F.array(*targets)))
+    slices = slices.withColumn("_want", F.array_distinct(F.array(*targets))).drop("_k")
 
-    ranked = ordered.join(F.broadcast(slices), [*g, "_pid"], "inner").withColumn(
-        "_rank", F.col("_pos") - F.col("_first") + F.col("_off")
+    local = Window.partitionBy("_pid", *g).orderBy("_v").rowsBetween(Window.unboundedPreceding, -1)
+    spans = (
+        ranged.withColumn("_before", F.coalesce(F.sum("_c").over(local), F.lit(0)))
+        .join(F.broadcast(slices), [*g, "_pid"], "inner")
+        .withColumn("_start", F.col("_off") + F.col("_before"))
+        .withColumn("_end", F.col("_start") + F.col("_c"))
+    )
+    picked = spans.where(
+        F.exists("_want", lambda r: (r >= F.col("_start")) & (r < F.col("_end")))
     )
-    picked = ranked.where(F.array_contains("_want", F.col("_rank")))
     at = picked.groupBy(*g).agg(
         F.first("n").alias("n"),
-        F.map_from_entries(F.collect_list(F.struct("_rank", "_v"))).alias("_at"),
+        F.collect_list(F.struct("_start", "_end", "_v")).alias("_spans"),
     )
+
+    def value_at(rank):
+        hit = F.filter("_spans", lambda s: (s["_start"] <= rank) & (s["_end"] > rank))
+        return F.element_at(hit, 1)["_v"]
+
     outs = []
     for i, p in enumerate(probs):
         pos = F.lit(float(p)) * (F.col("n") - 1)
-        lo = F.element_at("_at", F.floor(pos))
-        hi = F.element_at("_at", F.ceil(pos))
+        lo, hi = value_at(F.floor(pos)), value_at(F.ceil(pos))
         outs.append((lo + (hi - lo) * (pos - F.floor(pos))).alias(f"q{i}"))
     res = at.select(*g, "n", *outs)
     return res.drop("_all") if drop_key else res
