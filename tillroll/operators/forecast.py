@@ -14,9 +14,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.exprs import cents, is_present, money_from_cents, safe_divide
+from tillroll.functions.sql_text import CENTS
+from tillroll.operators.load import WIDE_CTE
 
 VALUE = "weekly_sales"
 EPOCH = "2019-01-04"  # first sales week; elapsed weeks are counted from it
+INDICATOR_TERMS = ["fuel_price", "cpi", "unemployment"]
 
 
 def elapsed_weeks(date_col: str = "week_date", epoch: str = EPOCH):
@@ -33,9 +36,6 @@ def store_week_totals(clean: DataFrame) -> DataFrame:
     )
 
 
-INDICATOR_TERMS = ["fuel_price", "cpi", "unemployment"]
-
-
 def economic_sensitivity(clean: DataFrame, indicators: list[str] | None = None) -> DataFrame:
     """Per indicator: pairs, OLS slope and intercept of sales on it, correlation, r2.
 
@@ -220,3 +220,56 @@ def seasonal_naive_forecast(clean: DataFrame, horizon: int = 13, season_days: in
     return ahead.join(src, ["store_id", "_src"], "left").select(
         "store_id", "week_date", money_from_cents(F.col("_c")).alias("forecast")
     )
+
+
+# Reference SQL (DuckDB) for the queries above; see tillroll.operators.load.WIDE_CTE.
+_W = "WITH " + WIDE_CTE
+_TOTALS = f"""
+t AS (SELECT store_id, week_date, CAST(sum({CENTS}) AS DOUBLE) / 100 AS y,
+             date_diff('day', DATE '{EPOCH}', week_date) / 7.0 AS x
+      FROM c GROUP BY store_id, week_date)
+"""
+
+STORE_TREND_FORECAST_SQL = _W + ", " + _TOTALS + """
+, l AS (SELECT store_id, regr_intercept(y, x) AS a, regr_slope(y, x) AS b, max(week_date) AS last
+        FROM t GROUP BY store_id HAVING count(*) >= 2)
+SELECT store_id, CAST(last + INTERVAL (7 * h) DAY AS DATE) AS week_date,
+       a + b * (date_diff('day', DATE '2019-01-04', CAST(last + INTERVAL (7 * h) DAY AS DATE)) / 7.0) AS forecast
+FROM l, range(1, 14) r(h)
+"""
+
+FORECAST_HOLDOUT_ERROR_SQL = _W + ", " + _TOTALS + """
+, l AS (SELECT store_id, regr_intercept(y, x) AS a, regr_slope(y, x) AS b
+        FROM t WHERE week_date < DATE '2023-10-06' GROUP BY store_id HAVING count(*) >= 2)
+SELECT store_id, count(*) AS test_weeks, avg(abs(y - (a + b * x))) AS mae,
+       avg(abs(y - (a + b * x)) / abs(y)) FILTER (WHERE y <> 0) AS mape
+FROM t JOIN l USING (store_id) WHERE week_date >= DATE '2023-10-06' GROUP BY store_id
+"""
+
+EXP_SMOOTHING_FORECAST_SQL = _W + ", " + _TOTALS + """
+SELECT store_id, max(week_date) AS last_week, count(*) AS weeks,
+       sum(CASE WHEN k = 1 THEN pow(0.7, nn - 1) ELSE 0.3 * pow(0.7, nn - k) END * y) AS forecast
+FROM (SELECT *, row_number() OVER (PARTITION BY store_id ORDER BY week_date) AS k,
+             count(*) OVER (PARTITION BY store_id) AS nn FROM t)
+GROUP BY store_id
+"""
+
+SEASONAL_NAIVE_FORECAST_SQL = _W + f"""
+, t AS (SELECT store_id, week_date, sum({CENTS}) AS s FROM c GROUP BY store_id, week_date)
+SELECT st.store_id, CAST((SELECT max(week_date) FROM t) + INTERVAL (7 * h) DAY AS DATE) AS week_date,
+       CAST(p.s AS DOUBLE) / 100 AS forecast
+FROM (SELECT DISTINCT store_id FROM t) st CROSS JOIN range(1, 14) r(h)
+LEFT JOIN t p ON p.store_id = st.store_id
+ AND p.week_date = CAST((SELECT max(week_date) FROM t) + INTERVAL (7 * h - 364) DAY AS DATE)
+"""
+
+ECONOMIC_SENSITIVITY_SQL = _W + " UNION ALL ".join(
+    f"""SELECT '{c}' AS indicator, count(*) AS pairs,
+       CASE WHEN var_pop(x) > 0 THEN covar_pop(y, x) / var_pop(x) END AS slope,
+       avg(y) - (CASE WHEN var_pop(x) > 0 THEN covar_pop(y, x) / var_pop(x) END) * avg(x) AS intercept,
+       CASE WHEN count(*) >= 2 AND var_pop(x) > 0 AND var_pop(y) > 0 THEN covar_pop(y, x) / sqrt(var_pop(x) * var_pop(y)) END AS correlation,
+       pow(CASE WHEN count(*) >= 2 AND var_pop(x) > 0 AND var_pop(y) > 0 THEN covar_pop(y, x) / sqrt(var_pop(x) * var_pop(y)) END, 2) AS r2
+FROM (SELECT weekly_sales AS y, {c} AS x FROM c WHERE {c} IS NOT NULL AND NOT isnan({c}))
+"""
+    for c in INDICATOR_TERMS
+)

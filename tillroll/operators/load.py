@@ -161,3 +161,18 @@ FROM dept_weekly f LEFT JOIN store_week_features x
   ON f.store_id = x.store_id AND f.week_date = x.week_date
  AND f.is_holiday IS NOT DISTINCT FROM x.is_holiday
 """
+
+FILL_MARKDOWNS_SQL = "WITH " + WIDE_CTE + """
+SELECT * REPLACE (
+  CASE WHEN markdown1 IS NULL OR isnan(markdown1) THEN 0.0 ELSE markdown1 END AS markdown1,
+  CASE WHEN markdown2 IS NULL OR isnan(markdown2) THEN 0.0 ELSE markdown2 END AS markdown2,
+  CASE WHEN markdown3 IS NULL OR isnan(markdown3) THEN 0.0 ELSE markdown3 END AS markdown3,
+  CASE WHEN markdown4 IS NULL OR isnan(markdown4) THEN 0.0 ELSE markdown4 END AS markdown4,
+  CASE WHEN markdown5 IS NULL OR isnan(markdown5) THEN 0.0 ELSE markdown5 END AS markdown5)
+FROM w
+"""
+
+TYPED_FEED_SCAN_SQL = """
+SELECT * REPLACE (CASE WHEN isnan(weekly_sales) THEN NULL ELSE weekly_sales END AS weekly_sales)
+FROM dept_weekly
+"""

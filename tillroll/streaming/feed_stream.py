@@ -129,3 +129,13 @@ def stream_upsert(
 
 def read_stream_current(spark: SparkSession, table_path: str) -> DataFrame:
     return read_current(spark, table_path)
+
+
+# Reference SQL (DuckDB): the stored results once the whole feed has streamed.
+STREAM_WEEKLY_TOTALS_SQL = """
+SELECT week_date, count(*) AS rows,
+       CAST(sum(CAST(round(weekly_sales * 100) AS BIGINT)) AS DOUBLE) / 100 AS total,
+       max(loaded_at) AS last_loaded_at
+FROM dept_weekly WHERE weekly_sales IS NOT NULL AND NOT isnan(weekly_sales)
+GROUP BY week_date
+"""
