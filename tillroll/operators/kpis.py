@@ -186,6 +186,31 @@ def top_depts_per_store(clean: DataFrame, k: int = 3) -> DataFrame:
     )
 
 
+def peak_week_by_store(clean: DataFrame) -> DataFrame:
+    """Each store's best week: its date, total, the mean week and their ratio.
+
+    Two partial aggregations: first per (store, week), then per store over one
+    row per store-week.  The peak is ``max(struct(total, -day))``, a plain
+    aggregate that picks the greatest total and, on a tie, the earliest week,
+    so no window or sort over a store's weeks is needed.
+    """
+    weekly = clean.groupBy("store_id", "week_date").agg(_sum_cents().alias("_c"))
+    per_store = weekly.groupBy("store_id").agg(
+        F.max(F.struct(F.col("_c"), (-F.unix_date("week_date")).alias("_d"))).alias("_p"),
+        F.sum("_c").alias("_s"),
+        F.count(F.lit(1)).alias("_n"),
+    )
+    peak_c = F.col("_p._c")
+    return per_store.select(
+        "store_id",
+        F.date_from_unix_date(-F.col("_p._d")).alias("peak_week"),
+        money_from_cents(peak_c).alias("peak_total"),
+        mean_from_cents(F.col("_s"), F.col("_n")).alias("mean_week_total"),
+        # peak / (sum / weeks), from the exact sums
+        safe_divide(peak_c.cast("double") * F.col("_n"), F.col("_s")).alias("peak_ratio"),
+    )
+
+
 def store_summary(clean: DataFrame) -> DataFrame:
     """One profile row per store: week span, weeks, departments, rows, total, mean."""
     return clean.groupBy("store_id").agg(
@@ -451,6 +476,18 @@ SELECT store_id, dept_id, CAST(rank AS INTEGER) AS rank, {_money("s")} AS total
 WHERE rank <= 3
 """
 
+PEAK_WEEK_BY_STORE_SQL = _W + f"""
+SELECT store_id, peak_week, {_money("peak_s")} AS peak_total,
+       {_m("total_s", "weeks")} AS mean_week_total,
+       CASE WHEN total_s = 0 THEN NULL
+            ELSE CAST(peak_s AS DOUBLE) / (CAST(total_s AS DOUBLE) / weeks) END AS peak_ratio
+FROM (
+  SELECT store_id, arg_max(week_date, (s, -epoch(week_date))) AS peak_week, max(s) AS peak_s,
+         sum(s) AS total_s, count(*) AS weeks
+  FROM (SELECT store_id, week_date, sum({CENTS}) AS s FROM c GROUP BY store_id, week_date)
+  GROUP BY store_id)
+"""
+
 STORE_SUMMARY_SQL = _W + f"""
 SELECT store_id, min(week_date) AS first_week, max(week_date) AS last_week,
        count(DISTINCT week_date) AS weeks, count(DISTINCT dept_id) AS depts, count(*) AS rows,

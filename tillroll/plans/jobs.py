@@ -172,6 +172,10 @@ def top_depts_per_store(spark, data_dir, k: int = 3):
     return kpis.top_depts_per_store(clean(spark, data_dir), k)
 
 
+def peak_week_by_store(spark, data_dir):
+    return kpis.peak_week_by_store(clean(spark, data_dir))
+
+
 def store_summary(spark, data_dir):
     return kpis.store_summary(clean(spark, data_dir))
 
