@@ -16,13 +16,22 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int | None = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def broadcast_if_small(
+    df: DataFrame,
+    max_rows: int | None = DEFAULT_BROADCAST_ROWS,
+    bounded_by: DataFrame | None = None,
+) -> DataFrame:
     """``F.broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df``.
 
-    The count reads ``max_rows + 1`` rows at most.  ``max_rows=None`` leaves
-    the choice to Spark.
+    ``bounded_by`` is a relation with at least as many rows as ``df`` -- the
+    input ``df`` was projected, filtered or deduplicated from.  Counting it
+    instead of ``df`` proves the same bound without running the shuffle of a
+    distinct or an aggregate; a plain scan is counted from the Parquet row
+    groups without reading a column.  The count reads ``max_rows + 1`` rows at
+    most.  ``max_rows=None`` leaves the choice to Spark.
     """
     if max_rows is None:
         return df
-    n = df.limit(max_rows + 1).count()
+    measured = df if bounded_by is None else bounded_by
+    n = measured.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df

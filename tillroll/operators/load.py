@@ -27,17 +27,21 @@ def drop_missing_sales(feed: DataFrame, value: str = "weekly_sales") -> DataFram
 
 
 def enrich_with_stores(
-    feed: DataFrame, stores: DataFrame, broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS
+    feed: DataFrame,
+    stores: DataFrame,
+    broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS,
+    stores_bound: DataFrame | None = None,
 ) -> DataFrame:
     """Left-join store type and size on store_id.
 
     An unlisted store keeps one row with NULL attributes; a store listed k
-    times gives k rows.  Values pass through untrimmed.
+    times gives k rows.  Values pass through untrimmed.  ``stores_bound`` is
+    the relation ``stores`` was derived from, counted for the broadcast check.
     """
     s = stores.select(
         F.col("store_id").alias("_store_key"), "store_type", "store_size"
     )
-    s = broadcast_if_small(s, broadcast_rows)
+    s = broadcast_if_small(s, broadcast_rows, bounded_by=stores_bound)
     cols = feed.columns
     return feed.join(s, feed["store_id"] == s["_store_key"], "left").select(
         *[feed[c] for c in cols], s["store_type"], s["store_size"]
@@ -45,12 +49,16 @@ def enrich_with_stores(
 
 
 def enrich_with_features(
-    df: DataFrame, features: DataFrame, broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS
+    df: DataFrame,
+    features: DataFrame,
+    broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS,
+    features_bound: DataFrame | None = None,
 ) -> DataFrame:
     """Left-join the indicators on store_id, week_date and is_holiday.
 
     A NULL flag matches a NULL flag; true never matches false.  No match gives
-    NULL indicators, k matches give k rows.
+    NULL indicators, k matches give k rows.  ``features_bound`` is the
+    relation ``features`` was derived from, counted for the broadcast check.
     """
     x = features.select(
         F.col("store_id").alias("_store_key"),
@@ -58,7 +66,7 @@ def enrich_with_features(
         F.col("is_holiday").alias("_flag_key"),
         *INDICATORS,
     )
-    x = broadcast_if_small(x, broadcast_rows)
+    x = broadcast_if_small(x, broadcast_rows, bounded_by=features_bound)
     cond = (
         (df["store_id"] == x["_store_key"])
         & (df["week_date"] == x["_week_key"])
@@ -74,6 +82,8 @@ def build_wide(
     stores: DataFrame,
     features: DataFrame,
     broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS,
+    stores_bound: DataFrame | None = None,
+    features_bound: DataFrame | None = None,
 ) -> DataFrame:
     """The wide table W: feed + store attributes + indicators, sales present.
 
@@ -81,7 +91,8 @@ def build_wide(
     joins, so it is pushed to the scan and the joins see fewer rows.
     """
     valid = drop_missing_sales(feed.select(*FEED_COLUMNS))
-    wide = enrich_with_features(enrich_with_stores(valid, stores, broadcast_rows), features, broadcast_rows)
+    with_stores = enrich_with_stores(valid, stores, broadcast_rows, stores_bound)
+    wide = enrich_with_features(with_stores, features, broadcast_rows, features_bound)
     return wide.select(*WIDE_COLUMNS)
 
 
@@ -102,7 +113,14 @@ def build_clean(
     spread over all tasks.
     """
     valid = drop_missing_sales(feed.select(*FEED_COLUMNS)).distinct()
-    return build_wide(valid, stores.distinct(), features.distinct(), broadcast_rows)
+    return build_wide(
+        valid,
+        stores.distinct(),
+        features.distinct(),
+        broadcast_rows,
+        stores_bound=stores,
+        features_bound=features,
+    )
 
 
 def dedupe_rows(df: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from tillroll.sources.schemas import FEED_COLUMNS
 
 def _listed_stores(stores: DataFrame, broadcast_rows: int | None) -> DataFrame:
     keys = stores.select(F.col("store_id").alias("_sk")).distinct().withColumn("_listed", F.lit(True))
-    return broadcast_if_small(keys, broadcast_rows)
+    return broadcast_if_small(keys, broadcast_rows, bounded_by=stores)
 
 
 def _feature_keys(features: DataFrame, broadcast_rows: int | None) -> DataFrame:
@@ -31,7 +31,7 @@ def _feature_keys(features: DataFrame, broadcast_rows: int | None) -> DataFrame:
         .distinct()
         .withColumn("_covered", F.lit(True))
     )
-    return broadcast_if_small(keys, broadcast_rows)
+    return broadcast_if_small(keys, broadcast_rows, bounded_by=features)
 
 
 def flag_listed(feed: DataFrame, stores: DataFrame, broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS) -> DataFrame:
@@ -117,7 +117,7 @@ def holiday_flag_mismatch(feed: DataFrame, features: DataFrame) -> DataFrame:
         F.bool_or(F.col("is_holiday") == F.lit(False)).alias("_f"),
         F.bool_or(F.col("is_holiday").isNull()).alias("_n"),
     )
-    flags = broadcast_if_small(flags, DEFAULT_BROADCAST_ROWS)
+    flags = broadcast_if_small(flags, DEFAULT_BROADCAST_ROWS, bounded_by=features)
     h = F.col("is_holiday")
     matched = (
         F.when(h.isNull(), F.coalesce(F.col("_n"), F.lit(False)))
