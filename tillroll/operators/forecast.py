@@ -27,15 +27,20 @@ def elapsed_weeks(date_col: str = "week_date", epoch: str = EPOCH):
     return F.datediff(F.col(date_col), F.to_date(F.lit(epoch))) / F.lit(7.0)
 
 
-def store_week_totals(clean: DataFrame) -> DataFrame:
-    """One row per (store, week): exact total y and elapsed weeks x."""
+def week_totals(clean: DataFrame, *keys: str) -> DataFrame:
+    """One row per (keys, week): exact total y and elapsed weeks x."""
     return (
-        clean.groupBy("store_id", "week_date")
+        clean.groupBy(*keys, "week_date")
         .agg(money_from_cents(F.sum(cents(VALUE))).alias("y"))
         .withColumn("x", elapsed_weeks())
     )
 
 
+def store_week_totals(clean: DataFrame) -> DataFrame:
+    """One row per (store, week): exact total y and elapsed weeks x."""
+    return week_totals(clean, "store_id")
+
+
 def economic_sensitivity(clean: DataFrame, indicators: list[str] | None = None) -> DataFrame:
     """Per indicator: pairs, OLS slope and intercept of sales on it, correlation, r2.
 
@@ -75,8 +80,8 @@ def economic_sensitivity(clean: DataFrame, indicators: list[str] | None = None)
     return row.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
 
 
-def _store_lines(totals: DataFrame) -> DataFrame:
-    return totals.groupBy("store_id").agg(
+def _trend_lines(totals: DataFrame, *keys: str) -> DataFrame:
+    return totals.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("_dates"),
         F.regr_intercept("y", "x").alias("a"),
         F.regr_slope("y", "x").alias("b"),
@@ -84,14 +89,98 @@ def _store_lines(totals: DataFrame) -> DataFrame:
     ).where(F.col("_dates") >= 2)
 
 
-def store_trend_forecast(clean: DataFrame, horizon: int = 13) -> DataFrame:
-    """Each store's weekly total for the next ``horizon`` weeks from its straight-line trend."""
-    lines = _store_lines(store_week_totals(clean))
+def _store_lines(totals: DataFrame) -> DataFrame:
+    return _trend_lines(totals, "store_id")
+
+
+def trend_forecast(clean: DataFrame, keys: list[str], horizon: int = 13) -> DataFrame:
+    """Each series' weekly total for the next ``horizon`` weeks from its straight-line trend.
+
+    A series is one combination of ``keys``; it is fitted by least squares on
+    its weekly totals (at least two weeks) and extended weekly from its own
+    last week.  The fit is an algebraic aggregate, so a series holding a large
+    share of the rows is combined from partial sums across tasks.
+    """
+    lines = _trend_lines(week_totals(clean, *keys), *keys)
     ahead = lines.withColumn("h", F.explode(F.sequence(F.lit(1), F.lit(horizon)))).withColumn(
         "week_date", F.date_add("_last", F.col("h") * 7)
     )
     return ahead.select(
-        "store_id", "week_date", (F.col("a") + F.col("b") * elapsed_weeks()).alias("forecast")
+        *keys, "week_date", (F.col("a") + F.col("b") * elapsed_weeks()).alias("forecast")
+    )
+
+
+def store_trend_forecast(clean: DataFrame, horizon: int = 13) -> DataFrame:
+    """Each store's weekly total for the next ``horizon`` weeks from its straight-line trend."""
+    return trend_forecast(clean, ["store_id"], horizon)
+
+
+def dept_trend_forecast(clean: DataFrame, horizon: int = 13) -> DataFrame:
+    """Each store-department series extended ``horizon`` weeks by its trend line.
+
+    Departments are the level replenishment is planned at; a store's trend
+    can hide departments moving the other way.
+    """
+    return trend_forecast(clean, ["store_id", "dept_id"], horizon)
+
+
+def indicator_lagged_correlation(
+    clean: DataFrame,
+    features: DataFrame,
+    max_lag: int = 8,
+    indicators: list[str] | None = None,
+) -> DataFrame:
+    """Correlation of store-week sales with each indicator k weeks earlier.
+
+    For k in 1..``max_lag`` and each indicator, pairs a store's total sales in
+    a week with the indicator's value for the same store k weeks before
+    (the mean of the present values delivered for that store-week; the
+    holiday flag plays no part).  Reports pairs, Pearson correlation (NULL
+    below two pairs or with a constant side) and the OLS slope of sales on
+    the indicator.
+
+    The lag is an equi-join: each indicator row is copied forward to the
+    ``max_lag`` weeks it explains, then joined to the weekly totals on
+    (store, week), so no range condition or row pairing is ever formed.
+    """
+    indicators = indicators or INDICATOR_TERMS
+    totals = clean.groupBy("store_id", "week_date").agg(
+        money_from_cents(F.sum(cents(VALUE))).alias("_y")
+    )
+    ind = features.groupBy("store_id", "week_date").agg(
+        *[F.avg(F.when(is_present(c), F.col(c))).alias(c) for c in indicators]
+    )
+    shifted = ind.withColumn("lag_weeks", F.explode(F.sequence(F.lit(1), F.lit(max_lag)))).select(
+        "store_id",
+        F.date_add("week_date", F.col("lag_weeks") * 7).alias("week_date"),
+        "lag_weeks",
+        *indicators,
+    )
+    pairs = totals.join(shifted, ["store_id", "week_date"], "inner")
+    aggs = []
+    for c in indicators:
+        xv = F.col(c)
+        yv = F.when(xv.isNotNull(), F.col("_y"))
+        aggs += [
+            F.count(xv).alias(f"{c}__n"),
+            F.covar_pop(yv, xv).alias(f"{c}__cov"),
+            F.var_pop(xv).alias(f"{c}__vx"),
+            F.var_pop(yv).alias(f"{c}__vy"),
+        ]
+    per_lag = pairs.groupBy("lag_weeks").agg(*aggs)
+    rows = []
+    for c in indicators:
+        n, cov, vx, vy = (F.col(f"{c}__{k}") for k in ("n", "cov", "vx", "vy"))
+        rows.append(
+            F.struct(
+                F.lit(c).alias("indicator"),
+                n.alias("pairs"),
+                F.when((n >= 2) & (vx > 0) & (vy > 0), cov / F.sqrt(vx * vy)).alias("correlation"),
+                F.when(n >= 2, safe_divide(cov, vx)).alias("slope"),
+            )
+        )
+    return per_lag.select("lag_weeks", F.explode(F.array(*rows)).alias("r")).select(
+        "r.indicator", "lag_weeks", "r.pairs", "r.correlation", "r.slope"
     )
 
 
@@ -246,6 +335,40 @@ SELECT store_id, count(*) AS test_weeks, avg(abs(y - (a + b * x))) AS mae,
 FROM t JOIN l USING (store_id) WHERE week_date >= DATE '2023-10-06' GROUP BY store_id
 """
 
+DEPT_TREND_FORECAST_SQL = _W + f"""
+, t AS (SELECT store_id, dept_id, week_date, CAST(sum({CENTS}) AS DOUBLE) / 100 AS y,
+               date_diff('day', DATE '{EPOCH}', week_date) / 7.0 AS x
+        FROM c GROUP BY store_id, dept_id, week_date)
+, l AS (SELECT store_id, dept_id, regr_intercept(y, x) AS a, regr_slope(y, x) AS b, max(week_date) AS last
+        FROM t GROUP BY store_id, dept_id HAVING count(*) >= 2)
+SELECT store_id, dept_id, CAST(last + INTERVAL (7 * h) DAY AS DATE) AS week_date,
+       a + b * (date_diff('day', DATE '{EPOCH}', CAST(last + INTERVAL (7 * h) DAY AS DATE)) / 7.0) AS forecast
+FROM l, range(1, 14) r(h)
+"""
+
+INDICATOR_LAGGED_CORRELATION_SQL = _W + f"""
+, t AS (SELECT store_id, week_date, CAST(sum({CENTS}) AS DOUBLE) / 100 AS y FROM c GROUP BY store_id, week_date)
+, i AS (SELECT store_id, week_date,
+               avg(fuel_price) FILTER (WHERE NOT isnan(fuel_price)) AS fuel_price,
+               avg(cpi) FILTER (WHERE NOT isnan(cpi)) AS cpi,
+               avg(unemployment) FILTER (WHERE NOT isnan(unemployment)) AS unemployment
+        FROM store_week_features GROUP BY store_id, week_date)
+, p AS (SELECT t.y, k AS lag_weeks, i.fuel_price, i.cpi, i.unemployment
+        FROM t JOIN range(1, 9) r(k) ON TRUE
+        JOIN i ON i.store_id = t.store_id AND i.week_date = CAST(t.week_date - INTERVAL (7 * k) DAY AS DATE))
+""" + " UNION ALL ".join(
+    f"""SELECT '{c}' AS indicator, lag_weeks, n AS pairs,
+       CASE WHEN n >= 2 AND vx > 0 AND vy > 0 THEN cov / sqrt(vx * vy) END AS correlation,
+       CASE WHEN n >= 2 AND vx <> 0 THEN cov / vx END AS slope
+FROM (SELECT lag_weeks, count({c}) AS n,
+             covar_pop(y, {c}) FILTER (WHERE {c} IS NOT NULL) AS cov,
+             var_pop({c}) AS vx,
+             var_pop(y) FILTER (WHERE {c} IS NOT NULL) AS vy
+      FROM p GROUP BY lag_weeks)
+"""
+    for c in INDICATOR_TERMS
+)
+
 EXP_SMOOTHING_FORECAST_SQL = _W + ", " + _TOTALS + """
 SELECT store_id, max(week_date) AS last_week, count(*) AS weeks,
        sum(CASE WHEN k = 1 THEN pow(0.7, nn - 1) ELSE 0.3 * pow(0.7, nn - k) END * y) AS forecast

@@ -288,13 +288,17 @@ def store_concentration(clean: DataFrame) -> DataFrame:
     )
 
 
-def holiday_lift_by_store(clean: DataFrame) -> DataFrame:
-    """Per store: holiday and other-week means and the lift between them."""
+def holiday_lift(df: DataFrame, *keys: str) -> DataFrame:
+    """Per group: holiday and other-week means and the lift between them.
+
+    Rows with a NULL flag are left out.  lift is holiday mean / other mean - 1
+    from the exact cent sums; NULL when a side has no rows or a zero total.
+    """
     flag = F.col("is_holiday")
     c = cents(VALUE)
     agg = (
-        clean.where(flag.isNotNull())
-        .groupBy("store_id")
+        df.where(flag.isNotNull())
+        .groupBy(*keys)
         .agg(
             F.sum(F.when(flag, c)).alias("_hs"),
             F.count_if(flag).alias("_hn"),
@@ -309,13 +313,29 @@ def holiday_lift_by_store(clean: DataFrame) -> DataFrame:
         F.col("_hs").cast("double") * F.col("_on"), F.col("_os").cast("double") * F.col("_hn")
     ) - 1
     return agg.select(
-        "store_id",
+        *keys,
         hm.alias("holiday_mean"),
         om.alias("other_mean"),
         F.when((F.col("_hn") > 0) & (F.col("_on") > 0), lift).alias("lift"),
     )
 
 
+def holiday_lift_by_store(clean: DataFrame) -> DataFrame:
+    """Per store: holiday and other-week means and the lift between them."""
+    return holiday_lift(clean, "store_id")
+
+
+def holiday_lift_by_format(clean: DataFrame) -> DataFrame:
+    """Per store format (type trimmed and upper-cased): holiday lift.
+
+    Comparing formats rather than single stores shows whether a format as a
+    whole gains in holiday weeks.  Rows of unlisted stores form the NULL
+    format; a store listed under two formats counts under both, as its rows
+    do in the wide table.
+    """
+    return holiday_lift(clean.withColumn("store_format", normalized_store_type()), "store_format")
+
+
 def markdown_presence_effect(clean: DataFrame) -> DataFrame:
     """Rows and mean sales with and without each markdown present.
 
@@ -535,6 +555,17 @@ FROM (SELECT store_id,
       FROM c WHERE is_holiday IS NOT NULL GROUP BY store_id)
 """
 
+STORE_FORMAT_HOLIDAY_LIFT_SQL = _W + f"""
+SELECT store_format, {_m("hs", "hn")} AS holiday_mean, {_m("os", "onr")} AS other_mean,
+       CASE WHEN hn > 0 AND onr > 0 AND os <> 0
+            THEN (CAST(hs AS DOUBLE) * onr) / (CAST(os AS DOUBLE) * hn) - 1 END AS lift
+FROM (SELECT store_format,
+             sum({CENTS}) FILTER (WHERE is_holiday) AS hs, count(*) FILTER (WHERE is_holiday) AS hn,
+             sum({CENTS}) FILTER (WHERE NOT is_holiday) AS os, count(*) FILTER (WHERE NOT is_holiday) AS onr
+      FROM (SELECT *, nullif(upper(trim(store_type)), '') AS store_format FROM c)
+      WHERE is_holiday IS NOT NULL GROUP BY store_format)
+"""
+
 CALENDAR_ROLLUP_SQL = _W + f"""
 SELECT CASE grouping(y, q, m) WHEN 0 THEN 'month' WHEN 1 THEN 'quarter' WHEN 3 THEN 'year' ELSE 'all' END AS level,
        CAST(y AS INTEGER) AS year, CAST(q AS INTEGER) AS quarter, CAST(m AS INTEGER) AS month,

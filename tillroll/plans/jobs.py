@@ -200,6 +200,10 @@ def holiday_lift_by_store(spark, data_dir):
     return kpis.holiday_lift_by_store(clean(spark, data_dir))
 
 
+def store_format_holiday_lift(spark, data_dir):
+    return kpis.holiday_lift_by_format(clean(spark, data_dir))
+
+
 def markdown_presence_effect(spark, data_dir):
     return kpis.markdown_presence_effect(clean(spark, data_dir))
 
@@ -307,6 +311,15 @@ def store_trend_forecast(spark, data_dir, horizon: int = 13):
     return forecast.store_trend_forecast(clean(spark, data_dir), horizon)
 
 
+def dept_trend_forecast(spark, data_dir, horizon: int = 13):
+    return forecast.dept_trend_forecast(clean(spark, data_dir), horizon)
+
+
+def indicator_lagged_correlation(spark, data_dir, max_lag: int = 8):
+    f, s, x = inputs(spark, data_dir)
+    return forecast.indicator_lagged_correlation(load.build_clean(f, s, x), x, max_lag)
+
+
 def forecast_holdout_error(spark, data_dir, cutoff: str = "2023-10-06"):
     return forecast.forecast_holdout_error(clean(spark, data_dir), cutoff)
 
