@@ -325,6 +325,14 @@ def holiday_lift_by_store(clean: DataFrame) -> DataFrame:
     return holiday_lift(clean, "store_id")
 
 
+def holiday_lift_by_dept(clean: DataFrame) -> DataFrame:
+    """Per department across all stores: holiday lift.
+
+    Shows which departments carry the holiday weeks, whatever the store.
+    """
+    return holiday_lift(clean, "dept_id")
+
+
 def holiday_lift_by_format(clean: DataFrame) -> DataFrame:
     """Per store format (type trimmed and upper-cased): holiday lift.
 
@@ -555,6 +563,16 @@ FROM (SELECT store_id,
       FROM c WHERE is_holiday IS NOT NULL GROUP BY store_id)
 """
 
+DEPT_HOLIDAY_LIFT_SQL = _W + f"""
+SELECT dept_id, {_m("hs", "hn")} AS holiday_mean, {_m("os", "onr")} AS other_mean,
+       CASE WHEN hn > 0 AND onr > 0 AND os <> 0
+            THEN (CAST(hs AS DOUBLE) * onr) / (CAST(os AS DOUBLE) * hn) - 1 END AS lift
+FROM (SELECT dept_id,
+             sum({CENTS}) FILTER (WHERE is_holiday) AS hs, count(*) FILTER (WHERE is_holiday) AS hn,
+             sum({CENTS}) FILTER (WHERE NOT is_holiday) AS os, count(*) FILTER (WHERE NOT is_holiday) AS onr
+      FROM c WHERE is_holiday IS NOT NULL GROUP BY dept_id)
+"""
+
 STORE_FORMAT_HOLIDAY_LIFT_SQL = _W + f"""
 SELECT store_format, {_m("hs", "hn")} AS holiday_mean, {_m("os", "onr")} AS other_mean,
        CASE WHEN hn > 0 AND onr > 0 AND os <> 0

@@ -200,6 +200,10 @@ def holiday_lift_by_store(spark, data_dir):
     return kpis.holiday_lift_by_store(clean(spark, data_dir))
 
 
+def dept_holiday_lift(spark, data_dir):
+    return kpis.holiday_lift_by_dept(clean(spark, data_dir))
+
+
 def store_format_holiday_lift(spark, data_dir):
     return kpis.holiday_lift_by_format(clean(spark, data_dir))
 
