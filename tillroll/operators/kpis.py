@@ -344,6 +344,46 @@ def holiday_lift_by_format(clean: DataFrame) -> DataFrame:
     return holiday_lift(clean.withColumn("store_format", normalized_store_type()), "store_format")
 
 
+def markdown_lagged_effect(clean: DataFrame, features: DataFrame, max_lag: int = 4) -> DataFrame:
+    """Store-week sales k weeks after a markdown ran, against weeks after none did.
+
+    For each markdown and k in 1..``max_lag``, a store-week is "after" the
+    markdown when some indicator row delivered for the same store k weeks
+    earlier has that markdown present (neither NULL nor NaN), and "not after"
+    when the rows of that week all lack it.  Store-weeks with no indicator
+    row k weeks earlier are left out.  Reports store-weeks and the exact mean
+    store-week total per state.
+
+    The lag is an equi-join: each store-week of indicator flags is copied
+    forward to the ``max_lag`` weeks it precedes and joined to the weekly
+    totals on (store, week).
+    """
+    totals = clean.groupBy("store_id", "week_date").agg(_sum_cents().alias("_c"))
+    flags = features.groupBy("store_id", "week_date").agg(
+        *[F.bool_or(is_present(m)).alias(m) for m in MARKDOWNS]
+    )
+    shifted = flags.withColumn("lag_weeks", F.explode(F.sequence(F.lit(1), F.lit(max_lag)))).select(
+        "store_id",
+        F.date_add("week_date", F.col("lag_weeks") * 7).alias("week_date"),
+        "lag_weeks",
+        F.explode(
+            F.array(*[F.struct(F.lit(m).alias("markdown"), F.col(m).alias("present")) for m in MARKDOWNS])
+        ).alias("_m"),
+    )
+    pairs = totals.join(shifted, ["store_id", "week_date"], "inner")
+    return (
+        pairs.groupBy(F.col("_m.markdown").alias("markdown"), "lag_weeks", F.col("_m.present").alias("markdown_present"))
+        .agg(F.count(F.lit(1)).alias("store_weeks"), F.sum("_c").alias("_s"))
+        .select(
+            "markdown",
+            "lag_weeks",
+            "markdown_present",
+            "store_weeks",
+            mean_from_cents(F.col("_s"), F.col("store_weeks")).alias("mean_sales"),
+        )
+    )
+
+
 def markdown_presence_effect(clean: DataFrame) -> DataFrame:
     """Rows and mean sales with and without each markdown present.
 
@@ -600,6 +640,26 @@ SELECT week_date, count(DISTINCT store_id) AS stores,
 FROM store_week_features GROUP BY week_date
 """
 
+MARKDOWN_LAGGED_EFFECT_SQL = _W + f"""
+, t AS (SELECT store_id, week_date, sum({CENTS}) AS s FROM c GROUP BY store_id, week_date)
+, f AS (SELECT store_id, week_date,
+               bool_or(markdown1 IS NOT NULL AND NOT isnan(markdown1)) AS markdown1,
+               bool_or(markdown2 IS NOT NULL AND NOT isnan(markdown2)) AS markdown2,
+               bool_or(markdown3 IS NOT NULL AND NOT isnan(markdown3)) AS markdown3,
+               bool_or(markdown4 IS NOT NULL AND NOT isnan(markdown4)) AS markdown4,
+               bool_or(markdown5 IS NOT NULL AND NOT isnan(markdown5)) AS markdown5
+        FROM store_week_features GROUP BY store_id, week_date)
+, p AS (SELECT t.s, k AS lag_weeks, f.* EXCLUDE (store_id, week_date)
+        FROM t JOIN range(1, 5) r(k) ON TRUE
+        JOIN f ON f.store_id = t.store_id AND f.week_date = CAST(t.week_date - INTERVAL (7 * k) DAY AS DATE))
+""" + " UNION ALL ".join(
+    f"""SELECT '{m}' AS markdown, lag_weeks, {m} AS markdown_present, count(*) AS store_weeks,
+       {_m('sum(s)', 'count(*)')} AS mean_sales
+FROM p GROUP BY lag_weeks, {m}
+"""
+    for m in MARKDOWNS
+)
+
 MARKDOWN_PRESENCE_EFFECT_SQL = _W + " UNION ALL ".join(
     f"""SELECT '{m}' AS markdown, p AS present, count(*) AS rows, {_m(f'sum({CENTS})', 'count(*)')} AS mean_sales
 FROM (SELECT *, ({m} IS NOT NULL AND NOT isnan({m})) AS p FROM c) GROUP BY p

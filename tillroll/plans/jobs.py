@@ -208,6 +208,11 @@ def store_format_holiday_lift(spark, data_dir):
     return kpis.holiday_lift_by_format(clean(spark, data_dir))
 
 
+def markdown_lagged_effect(spark, data_dir, max_lag: int = 4):
+    f, s, x = inputs(spark, data_dir)
+    return kpis.markdown_lagged_effect(load.build_clean(f, s, x), x, max_lag)
+
+
 def markdown_presence_effect(spark, data_dir):
     return kpis.markdown_presence_effect(clean(spark, data_dir))
 
