@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.exprs import cents, is_present, money_from_cents, safe_divide
 from tillroll.functions.sql_text import CENTS
+from tillroll.operators.joins import broadcast_or_merge
 from tillroll.operators.load import WIDE_CTE
 
 VALUE = "weekly_sales"
@@ -156,6 +157,7 @@ def indicator_lagged_correlation(
         "lag_weeks",
         *indicators,
     )
+    shifted = broadcast_or_merge(shifted, features, max_lag)
     pairs = totals.join(shifted, ["store_id", "week_date"], "inner")
     aggs = []
     for c in indicators:

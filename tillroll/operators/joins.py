@@ -35,3 +35,22 @@ def broadcast_if_small(
     measured = df if bounded_by is None else bounded_by
     n = measured.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def broadcast_or_merge(
+    df: DataFrame,
+    bounded_by: DataFrame,
+    fan_out: int,
+    max_rows: int = DEFAULT_BROADCAST_ROWS,
+) -> DataFrame:
+    """Broadcast ``df`` when its row bound is proven, else force a sort-merge join.
+
+    For a side built by exploding each row of ``bounded_by`` into at most
+    ``fan_out`` rows.  Spark's own size estimate does not count an explode's
+    fan-out, so it could broadcast such a side on a guess; here the bound is
+    rows of ``bounded_by`` times ``fan_out``, and without it the ``merge`` hint
+    keeps the join a shuffle join on its keys.
+    """
+    limit = max(max_rows // max(fan_out, 1), 0)
+    n = bounded_by.limit(limit + 1).count()
+    return F.broadcast(df) if n <= limit else df.hint("merge")

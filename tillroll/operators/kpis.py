@@ -26,6 +26,7 @@ from tillroll.functions.sql_text import CENTS
 from tillroll.functions.sql_text import mean as _m
 from tillroll.functions.sql_text import money as _money
 from tillroll.functions.sql_text import round_ratio as _rr
+from tillroll.operators.joins import broadcast_or_merge
 from tillroll.operators.load import WIDE_CTE
 from tillroll.sources.schemas import MARKDOWNS
 
@@ -370,6 +371,7 @@ def markdown_lagged_effect(clean: DataFrame, features: DataFrame, max_lag: int =
             F.array(*[F.struct(F.lit(m).alias("markdown"), F.col(m).alias("present")) for m in MARKDOWNS])
         ).alias("_m"),
     )
+    shifted = broadcast_or_merge(shifted, features, max_lag * len(MARKDOWNS))
     pairs = totals.join(shifted, ["store_id", "week_date"], "inner")
     return (
         pairs.groupBy(F.col("_m.markdown").alias("markdown"), "lag_weeks", F.col("_m.present").alias("markdown_present"))
