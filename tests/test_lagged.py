@@ -5,7 +5,9 @@ with different markdowns, NaN and NULL values, a week with no indicator row
 before it, and a store with a single week.
 """
 
+import contextlib
 import datetime as dt
+import io
 import math
 
 import pytest
@@ -131,7 +133,10 @@ def test_indicator_lagged_correlation_matches_brute_force(frames):
 
 def _join_plan(spark, side):
     left = spark.range(100).withColumnRenamed("id", "k")
-    return left.join(side, "k")._jdf.queryExecution().executedPlan().toString()
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        left.join(side, "k").explain()
+    return out.getvalue()
 
 
 def test_unproven_exploded_side_is_not_broadcast(spark):
