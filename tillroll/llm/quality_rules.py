@@ -202,10 +202,11 @@ def keep_good(docs: DataFrame, confidence: float = 0.999999, least_members: int
 
 def _judged(stats: DataFrame, bulk: DataFrame, confidence: float, least_members: int) -> DataFrame:
     limit = chi_square_quantile(confidence, len(AXES))
-    outlier = (F.col("members") >= least_members) & (F.col("distance") > limit)
-    return _with_distance(stats, bulk).withColumns(
-        {"base_failed": base_failed(), "kept": ~base_failed() & ~F.coalesce(outlier, F.lit(False))}
-    )
+    # One sum for both rules: as two conditions, a filter on the first would be moved below
+    # the projections that count a text's words and repeat all of their work.
+    distance = F.coalesce(F.when(F.col("members") >= least_members, F.col("distance")), F.lit(0.0))
+    failed = base_failed().cast("double") * 1e12
+    return _with_distance(stats, bulk).withColumns({"base_failed": base_failed(), "kept": distance + failed <= limit})
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
