@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.corpus import read_corpus, stored
+from tillroll.llm.corpus import in_slices, read_corpus, stored
 
 WINDOW = 8
 LEAST_WORDS = 5
@@ -148,7 +148,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least_share: float = 0.5)
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, words = np.unpackbits(shared.value).astype(bool), Words()
-        for batch in batches:
+        for batch in in_slices(batches, 2):
             row, start, size_of, found, slots = [], [], [], [], []
             for i, (own, hashes, open_) in enumerate(templates(batch.column(2).to_pylist(), words)):
                 for size in sizes:

@@ -30,7 +30,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.corpus import id_bucket, read_corpus, stored
+from tillroll.llm.corpus import id_bucket, in_slices, read_corpus, stored
 
 ORDER = 3
 MODEL_PARTS = 1 << 15
@@ -146,10 +146,8 @@ def corpus_counts(training: DataFrame) -> DataFrame:
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches, 0):
             texts = _texts(batch.column(0))
-            if not texts:
-                continue
             words = Counter(b"\n".join(texts).lower().split())
             words[END_WORD] = len(texts)
             packed, n = context_counts(texts)
@@ -193,10 +191,8 @@ def score_texts(docs: DataFrame, trained: str = "trained") -> DataFrame:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, logs = shared.value
         row = TaskContext.get().partitionId() << 33
-        for batch in batches:
+        for batch in in_slices(batches, 2):
             texts = _texts(batch.column(2))
-            if not texts:
-                continue
             n_tokens, known, base, rare = [], [], [], []
             for text in texts:
                 own = text.lower().split()
