@@ -57,7 +57,7 @@ class Bpe:
         for token, i in self.special.items():
             self.strings[i] = token.encode()
         self.cut = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
-        self.words: dict[str, list[int]] = {}
+        self.words: dict[str, bytes] = {}
         self.pieces = PieceCache(self._piece, self.special)
 
     def merge_word(self, word: bytes) -> list[int]:
@@ -83,21 +83,21 @@ class Bpe:
         return [x for x in ids if x >= 0]
 
     def _piece(self, text: str) -> bytes:
-        out: list[int] = []
+        out = []
         for part in self.cut.split(text) if self.cut else (text,):
             if part in self.special:
-                out.append(self.special[part])
+                out.append(np.array([self.special[part]], "<u4").tobytes())
                 continue
             for word in WORDS.findall(part):
                 found = self.words.get(word)
                 if found is None:
-                    found = self.merge_word(word.encode())
-                    if len(self.words) >= 1 << 18:
+                    found = np.array(self.merge_word(word.encode()), "<u4").tobytes()
+                    if len(self.words) >= 1 << 17:
                         self.words.clear()
                     if len(word) < 100:
                         self.words[word] = found
-                out += found
-        return np.array(out, "<u4").tobytes()
+                out.append(found)
+        return b"".join(out)
 
     def encode(self, text: str | None) -> bytes:
         """Token ids as little-endian unsigned 32-bit integers; none for NULL."""
@@ -150,9 +150,18 @@ def round_trip(docs: DataFrame, tokenizer: str) -> DataFrame:
     ``docs`` has doc_id and text; other columns are ignored.  A NULL or empty
     text has no ids and decodes to an empty text.  Each row is encoded on its
     own, so repeated documents each get a row and an empty table gives none.
+    Both directions run in one Python worker, which shares the vocabulary.
     """
-    encoded = docs.select("doc_id", encode_column(F.col("text"), tokenizer).alias("ids"))
-    return encoded.withColumn("decoded", decode_column(F.col("ids"), tokenizer))
+
+    @F.arrow_udf("struct<ids:binary,decoded:string>")
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        bpe = _vocabulary(tokenizer)
+        for texts in batches:
+            ids = pa.array((bpe.encode(t.as_py()) for t in texts), pa.binary())
+            decoded = pa.array((bpe.decode(i.as_py()) for i in ids), pa.string())
+            yield pa.StructArray.from_arrays([ids, decoded], ["ids", "decoded"])
+
+    return docs.select("doc_id", both("text").alias("both")).select("doc_id", "both.ids", "both.decoded")
 
 
 def encode_and_decode(docs: DataFrame, tokenizer: str) -> DataFrame:

@@ -18,7 +18,7 @@ _CUT = re.compile(r"(?= \S)")
 class PieceCache(dict):
     """Encoded pieces by the text after their leading space; emptied when full."""
 
-    def __init__(self, encode: Callable[[str], bytes], special: Iterable[str] = (), limit: int = 1 << 19):
+    def __init__(self, encode: Callable[[str], bytes], special: Iterable[str] = (), limit: int = 1 << 18):
         super().__init__()
         self.encode, self.special, self.limit = encode, list(special), limit
 

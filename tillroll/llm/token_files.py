@@ -15,7 +15,7 @@ reader decodes thousands of them side by side with one table look-up a token.
 
 from __future__ import annotations
 
-import zlib
+import string
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -25,8 +25,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tillroll.llm.bpe import read_tokenizer
-from tillroll.llm.corpus import read_corpus, stored
+from tillroll.llm.bpe import byte_characters, read_tokenizer
+from tillroll.llm.corpus import in_slices, read_corpus, stored
 from tillroll.llm.pieces import PieceCache
 from tillroll.workspace import run_dir
 
@@ -108,14 +108,49 @@ class HuffmanCode:
         return out
 
 
+class PieceEncoder:
+    """Token ids of short pieces of text by a byte-level BPE tokenizer.
+
+    A word of letters is one unit for the tokenizer's model and needs no
+    splitting first; punctuation behind a word is a unit of its own.  All other
+    pieces take the tokenizer's whole path.
+    """
+
+    BEHIND = "".join(c for c in string.punctuation if c != "'")
+
+    def __init__(self, tokenizer: str):
+        self.tokenizer = Tokenizer.from_str(tokenizer)
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+        self.model = self.tokenizer.model
+        self.width = _width(self.tokenizer.get_vocab_size())
+        self.characters = dict(enumerate(byte_characters()))
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.units: dict[str, bytes] = {}
+
+    def unit(self, text: str) -> bytes:
+        found = self.units.get(text)
+        if found is None:
+            letters = text.encode().decode("latin-1").translate(self.characters)
+            found = np.array([t.id for t in self.model.tokenize(letters)], self.width).tobytes()
+            if len(self.units) >= 1 << 18:
+                self.units.clear()
+            self.units[text] = found
+        return found
+
+    def __call__(self, text: str) -> bytes:
+        if len(text) < 60:
+            word = text.rstrip(self.BEHIND)
+            if word.removeprefix(" ").isalpha():
+                return self.unit(word) + (self.unit(text[len(word) :]) if len(word) < len(text) else b"")
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.width).tobytes()
+
+
 @lru_cache(maxsize=2)
 def _pieces(tokenizer: str) -> PieceCache:
-    model = Tokenizer.from_str(tokenizer)
-    model.no_truncation()
-    model.no_padding()
-    special = [t.content for t in model.get_added_tokens_decoder().values()]
-    width = _width(model.get_vocab_size())
-    return PieceCache(lambda text: np.array(model.encode(text, add_special_tokens=False).ids, width).tobytes(), special)
+    """One cache for all tasks of a Python worker."""
+    encoder = PieceEncoder(tokenizer)
+    return PieceCache(encoder, encoder.special)
 
 
 def _width(vocabulary: int) -> str:
@@ -153,7 +188,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str) -> None:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
-        for batch in batches:
+        for batch in in_slices(batches, 0):
             own = np.bincount(_flat(batch.column(0), width)[0])
             if len(own) > len(total):
                 own, total = total, own
@@ -169,10 +204,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str) -> None:
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         code = HuffmanCode(used, lengths)
-        for batch in batches:
+        for batch in in_slices(batches, 1, 2 << 20):
             tokens, sizes = _flat(batch.column(1), width)
-            if not len(sizes):
-                continue
             words, first, offset = code.encode(tokens, sizes)
             packed = words.astype(">u8").tobytes()
             starts = np.cumsum(sizes) - sizes
@@ -199,9 +232,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = HuffmanCode(used, lengths)
-        for batch in batches:
-            if not batch.num_rows:
-                continue
+        for batch in in_slices(batches, 3, 2 << 20):
             sizes = batch.column(2).to_numpy()
             words, held = _flat(batch.column(3), ">u8")
             marks = batch.column(4)
