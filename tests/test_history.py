@@ -47,10 +47,10 @@ def test_merge_order_batching_and_replay(spark, scratch):
     for order in (ROWS, ROWS[::-1], ROWS[1::2] + ROWS[0::2]):
         path = f"{scratch}/t{abs(hash(tuple(map(str, order)))) % 10**8}"
         batches = [order[i : i + 3] for i in range(0, len(order), 3)]
-        for i, b in enumerate(batches):
-            merge_batch(spark, path, spark.createDataFrame(b, FEED_SCHEMA), i)
+        for b in batches:
+            merge_batch(spark, path, spark.createDataFrame(b, FEED_SCHEMA))
         assert rows_of(read_current(spark, path)) == expected
-        merge_batch(spark, path, spark.createDataFrame(batches[0], FEED_SCHEMA), 100)
+        merge_batch(spark, path, spark.createDataFrame(batches[0], FEED_SCHEMA))
         assert rows_of(read_current(spark, path)) == expected
 
 
@@ -74,3 +74,33 @@ def test_restatement_impact(spark):
     # first versions: 10, 7 (tie -> greater), 8, 3, -4.5; latest: 12, 7, 0, 0, -4.5
     assert r["first_total"] == 23.5 and r["latest_total"] == 14.5
     assert r["restated_keys"] == 3 and r["change"] == -9.0
+
+
+def test_separate_runs_merge_into_one_table(spark, scratch):
+    """Each call stands for a run of its own: nothing that an earlier one staged may replace its rows."""
+    path = f"{scratch}/current"
+    for part in (ROWS[:5], ROWS[5:]):
+        merge_batch(spark, path, spark.createDataFrame(part, FEED_SCHEMA))
+    assert rows_of(read_current(spark, path)) == rows_of(history.upsert_weekly_sales(spark.createDataFrame(ROWS, FEED_SCHEMA)))
+
+
+def test_merge_lost_before_the_swap_joins_the_next(spark, scratch):
+    path = f"{scratch}/current"
+    merge_batch(spark, path, spark.createDataFrame(ROWS[:4], FEED_SCHEMA))
+    # made up for the test: a merge that was staged when its job was lost
+    spark.createDataFrame(ROWS[4:8], FEED_SCHEMA).write.parquet(f"{path}_staging/lost")
+    for part in (ROWS[8:], ROWS[:1]):
+        merge_batch(spark, path, spark.createDataFrame(part, FEED_SCHEMA))
+        assert rows_of(read_current(spark, path)) == rows_of(history.upsert_weekly_sales(spark.createDataFrame(ROWS, FEED_SCHEMA)))
+
+
+def test_as_of_text_is_utc_in_any_session_zone(spark):
+    feed = spark.createDataFrame(ROWS, FEED_SCHEMA).withColumn("loaded_at", F.timestamp_seconds(F.lit(1_688_169_600)))  # 2023-07-01 00:00 UTC
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for name in ("UTC", "America/New_York", "Asia/Tokyo"):
+            spark.conf.set("spark.sql.session.timeZone", name)
+            assert history.sales_as_of(feed, "2023-07-01 00:00:00").count() > 0
+            assert history.sales_as_of(feed, "2023-06-30 23:59:59").count() == 0
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

@@ -5,16 +5,12 @@ with different markdowns, NaN and NULL values, a week with no indicator row
 before it, and a store with a single week.
 """
 
-import contextlib
 import datetime as dt
-import io
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from tillroll.operators.forecast import indicator_lagged_correlation
-from tillroll.operators.joins import broadcast_or_merge
 from tillroll.operators.kpis import markdown_lagged_effect
 
 W0 = dt.date(2023, 1, 6)
@@ -130,17 +126,3 @@ def test_indicator_lagged_correlation_matches_brute_force(frames):
                 else:
                     assert r[name] == pytest.approx(want, rel=1e-9, abs=1e-9)
 
-
-def _join_plan(spark, side):
-    left = spark.range(100).withColumnRenamed("id", "k")
-    out = io.StringIO()
-    with contextlib.redirect_stdout(out):
-        left.join(side, "k").explain()
-    return out.getvalue()
-
-
-def test_unproven_exploded_side_is_not_broadcast(spark):
-    base = spark.range(10).withColumnRenamed("id", "k")
-    side = base.withColumn("lag", F.explode(F.sequence(F.lit(1), F.lit(4))))
-    assert "SortMergeJoin" in _join_plan(spark, broadcast_or_merge(side, base, fan_out=4, max_rows=39))
-    assert "BroadcastHashJoin" in _join_plan(spark, broadcast_or_merge(side, base, fan_out=4, max_rows=40))

@@ -2,7 +2,7 @@
 
 Money arrives as doubles that carry whole cents.  Summing doubles in a
 distributed engine gives results that depend on the order of addition, so
-sums of money are taken over integer cents (exact and fast: a 64-bit sum) and
+sums of money are taken over integer cents (exact and fast: 64-bit sums) and
 turned back into dollars only at the end.  A mean is the exact sum divided by
 the row count.  Rounding to a number of decimals is done on exact integer
 ratios, half away from zero, so ties such as 0.015 always go up in magnitude.
@@ -34,6 +34,17 @@ def cents(c: Column | str) -> Column:
     return F.round(_col(c) * 100).cast("long")
 
 
+def sum_cents(value: Column | str, where: Column | None = None) -> Column:
+    """Exact sum of dollars in cents, as DECIMAL(38,0), over the rows that meet ``where``.
+
+    Millions of cents and the rest are summed as BIGINT on their own, which is
+    as fast as one sum and cannot overflow for any number of rows that fits.
+    """
+    c = cents(value) if where is None else F.when(where, cents(value))
+    millions = _int_div(c, F.lit(10**6))
+    return F.sum(millions).cast("decimal(30,0)") * 10**6 + F.sum(c - millions * 10**6)
+
+
 def money_from_cents(cents_sum: Column) -> Column:
     """Exact cents back to dollars: the double nearest to the exact value."""
     return cents_sum.cast("double") / F.lit(100.0)
@@ -48,15 +59,13 @@ def _int_div(a: Column, b: Column) -> Column:
     return F.call_function("div", a, b)
 
 
-def round_half_away(num: Column, den: Column, wide: bool = False) -> Column:
+def round_half_away(num: Column, den: Column) -> Column:
     """num / den rounded to an integer, half away from zero, computed exactly.
 
-    Both arguments are integers.  ``wide`` switches to DECIMAL(38,0) for
-    numerators that may not fit in 64 bits.  NULL when den is 0 or NULL.
+    Both arguments are whole numbers of up to 38 digits.  NULL when den is 0 or NULL.
     """
-    if wide:
-        num = num.cast("decimal(38,0)")
-        den = den.cast("decimal(38,0)")
+    num = num.cast("decimal(38,0)")
+    den = den.cast("decimal(38,0)")
     a = F.abs(num)
     b = F.abs(den)
     q = _int_div(a * 2 + b, b * 2)
@@ -78,5 +87,5 @@ def holiday_label(flag: Column | str = "is_holiday") -> Column:
 
 def normalized_store_type(c: Column | str = "store_type") -> Column:
     """Store format code trimmed and upper-cased; empty text becomes NULL."""
-    t = F.upper(F.trim(_col(c)))
+    t = F.upper(F.btrim(_col(c), F.lit(" \t\n\v\f\r")))
     return F.when(t != "", t)

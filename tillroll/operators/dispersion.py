@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.exprs import (
-    cents,
     holiday_label,
     mean_from_cents,
     round_half_away,
     safe_divide,
+    sum_cents,
 )
 from tillroll.functions.sql_text import CENTS
 from tillroll.functions.sql_text import mean as _m
@@ -30,7 +30,7 @@ VALUE = "weekly_sales"
 def _mean_std(df: DataFrame, *keys: str) -> DataFrame:
     return df.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("rows"),
-        mean_from_cents(F.sum(cents(VALUE)), F.count(F.lit(1))).alias("mean_sales"),
+        mean_from_cents(sum_cents(VALUE), F.count(F.lit(1))).alias("mean_sales"),
         F.stddev_samp(VALUE).alias("std_sales"),
     )
 
@@ -78,11 +78,11 @@ def store_cv_population(wide: DataFrame) -> DataFrame:
     """
     g = wide.groupBy("store_id").agg(
         F.stddev_pop(VALUE).alias("_p"),
-        F.sum(cents(VALUE)).alias("_s"),
+        sum_cents(VALUE).alias("_s"),
         F.count(F.lit(1)).alias("_n"),
     )
     k = F.round(F.round("_p", 2) * 100).cast("long")
-    cv = round_half_away(k.cast("decimal(38,0)") * F.col("_n") * 100, F.col("_s"), wide=True) / F.lit(100.0)
+    cv = round_half_away(k.cast("decimal(38,0)") * F.col("_n") * 100, F.col("_s")) / F.lit(100.0)
     return g.select("store_id", cv.alias("cv")).orderBy(F.desc_nulls_last("cv"), F.asc("store_id"))
 
 
@@ -150,7 +150,7 @@ def series_anomalies(clean: DataFrame, threshold: float = 3.0) -> DataFrame:
     adaptive execution splits a skewed series across tasks in that join.
     """
     stats = clean.groupBy("store_id", "dept_id").agg(
-        mean_from_cents(F.sum(cents(VALUE)), F.count(F.lit(1))).alias("series_mean"),
+        mean_from_cents(sum_cents(VALUE), F.count(F.lit(1))).alias("series_mean"),
         F.stddev_samp(VALUE).alias("series_std"),
     ).where(F.col("series_std").isNotNull() & (F.col("series_std") != 0))
     z = (F.col(VALUE) - F.col("series_mean")) / F.col("series_std")

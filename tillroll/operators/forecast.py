@@ -13,9 +13,8 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.exprs import cents, is_present, money_from_cents, safe_divide
+from tillroll.functions.exprs import is_present, money_from_cents, safe_divide, sum_cents
 from tillroll.functions.sql_text import CENTS
-from tillroll.operators.joins import broadcast_or_merge
 from tillroll.operators.load import WIDE_CTE
 
 VALUE = "weekly_sales"
@@ -32,7 +31,7 @@ def week_totals(clean: DataFrame, *keys: str) -> DataFrame:
     """One row per (keys, week): exact total y and elapsed weeks x."""
     return (
         clean.groupBy(*keys, "week_date")
-        .agg(money_from_cents(F.sum(cents(VALUE))).alias("y"))
+        .agg(money_from_cents(sum_cents(VALUE)).alias("y"))
         .withColumn("x", elapsed_weeks())
     )
 
@@ -146,7 +145,7 @@ def indicator_lagged_correlation(
     """
     indicators = indicators or INDICATOR_TERMS
     totals = clean.groupBy("store_id", "week_date").agg(
-        money_from_cents(F.sum(cents(VALUE))).alias("_y")
+        money_from_cents(sum_cents(VALUE)).alias("_y")
     )
     ind = features.groupBy("store_id", "week_date").agg(
         *[F.avg(F.when(is_present(c), F.col(c))).alias(c) for c in indicators]
@@ -157,7 +156,6 @@ def indicator_lagged_correlation(
         "lag_weeks",
         *indicators,
     )
-    shifted = broadcast_or_merge(shifted, features, max_lag)
     pairs = totals.join(shifted, ["store_id", "week_date"], "inner")
     aggs = []
     for c in indicators:
@@ -300,7 +298,7 @@ def exp_smoothing_forecast(clean: DataFrame, alpha: float = 0.3) -> DataFrame:
 
 def seasonal_naive_forecast(clean: DataFrame, horizon: int = 13, season_days: int = 364) -> DataFrame:
     """Each store's total for the ``horizon`` weeks after the data, from a year earlier."""
-    totals = clean.groupBy("store_id", "week_date").agg(F.sum(cents(VALUE)).alias("_c"))
+    totals = clean.groupBy("store_id", "week_date").agg(sum_cents(VALUE).alias("_c"))
     last = totals.agg(F.max("week_date")).scalar()
     stores = totals.select("store_id").distinct()
     ahead = stores.withColumn("h", F.explode(F.sequence(F.lit(1), F.lit(horizon)))).select(

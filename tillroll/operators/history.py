@@ -13,6 +13,8 @@ already seen changes nothing.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -70,8 +72,14 @@ def upsert_weekly_sales(feed: DataFrame) -> DataFrame:
 
 
 def sales_as_of(feed: DataFrame, as_of) -> DataFrame:
-    """The current table as it stood at ``as_of``: only rows delivered by then."""
-    ts = F.lit(as_of).cast("timestamp") if not isinstance(as_of, Column) else as_of
+    """The current table as it stood at ``as_of``: only rows delivered by then.
+
+    Text without an offset is read as UTC, whatever the session's time zone.
+    """
+    if isinstance(as_of, str):
+        as_of = dt.datetime.fromisoformat(as_of)
+        as_of = as_of if as_of.tzinfo else as_of.replace(tzinfo=dt.timezone.utc)
+    ts = as_of if isinstance(as_of, Column) else F.lit(as_of).cast("timestamp")
     return upsert_weekly_sales(feed.where(F.col("loaded_at") <= ts))
 
 

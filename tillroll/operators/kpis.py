@@ -9,11 +9,12 @@ results are repeatable however the data is partitioned.  Top-k results are
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.exprs import (
-    cents,
     holiday_label,
     is_present,
     mean_from_cents,
@@ -21,25 +22,21 @@ from tillroll.functions.exprs import (
     normalized_store_type,
     round_half_away,
     safe_divide,
+    sum_cents,
 )
 from tillroll.functions.sql_text import CENTS
 from tillroll.functions.sql_text import mean as _m
 from tillroll.functions.sql_text import money as _money
 from tillroll.functions.sql_text import round_ratio as _rr
-from tillroll.operators.joins import broadcast_or_merge
 from tillroll.operators.load import WIDE_CTE
 from tillroll.sources.schemas import MARKDOWNS
 
 VALUE = "weekly_sales"
 
 
-def _sum_cents(value: str = VALUE):
-    return F.sum(cents(value))
-
-
 def overall_kpis(wide: DataFrame) -> DataFrame:
     """One row: total in billions to 4 places and mean per row to 2 places."""
-    agg = wide.agg(_sum_cents().alias("s"), F.count(F.lit(1)).alias("n"))
+    agg = wide.agg(sum_cents(VALUE).alias("s"), F.count(F.lit(1)).alias("n"))
     return agg.select(
         (round_half_away(F.col("s"), F.lit(10**7)) / F.lit(1e4)).alias("total_billions"),
         (round_half_away(F.col("s"), F.col("n")) / F.lit(100.0)).alias("mean_sales"),
@@ -48,13 +45,13 @@ def overall_kpis(wide: DataFrame) -> DataFrame:
 
 def total_by(df: DataFrame, *keys: str) -> DataFrame:
     """Exact total sales per group: keys, total."""
-    return df.groupBy(*keys).agg(money_from_cents(_sum_cents()).alias("total"))
+    return df.groupBy(*keys).agg(money_from_cents(sum_cents(VALUE)).alias("total"))
 
 
 def mean_by(df: DataFrame, *keys: str) -> DataFrame:
     """Exact mean sales per row per group: keys, mean_sales."""
     return df.groupBy(*keys).agg(
-        mean_from_cents(_sum_cents(), F.count(F.lit(1))).alias("mean_sales")
+        mean_from_cents(sum_cents(VALUE), F.count(F.lit(1))).alias("mean_sales")
     )
 
 
@@ -72,7 +69,7 @@ def mean_by_date_rounded(wide: DataFrame) -> DataFrame:
     """Mean sales per row per week rounded to cents, in week order."""
     return (
         wide.groupBy("week_date")
-        .agg(_sum_cents().alias("s"), F.count(F.lit(1)).alias("n"))
+        .agg(sum_cents(VALUE).alias("s"), F.count(F.lit(1)).alias("n"))
         .select(
             "week_date",
             (round_half_away(F.col("s"), F.col("n")) / F.lit(100.0)).alias("mean_sales"),
@@ -95,13 +92,13 @@ def holiday_mean(clean: DataFrame) -> DataFrame:
         clean.where(F.col("is_holiday").isNotNull())
         .withColumn("label", holiday_label())
         .groupBy("label")
-        .agg(mean_from_cents(_sum_cents(), F.count(F.lit(1))).alias("mean_sales"))
+        .agg(mean_from_cents(sum_cents(VALUE), F.count(F.lit(1))).alias("mean_sales"))
         .orderBy(F.desc("mean_sales"), "label")
     )
 
 
 def _ranked_totals(df: DataFrame, key: str, k: int, ascending: bool) -> DataFrame:
-    t = df.groupBy(key).agg(_sum_cents().alias("_c"))
+    t = df.groupBy(key).agg(sum_cents(VALUE).alias("_c"))
     order = F.asc("_c") if ascending else F.desc("_c")
     return (
         t.orderBy(order, F.asc(key))
@@ -122,7 +119,7 @@ def bottom_stores_by_total(clean: DataFrame, k: int = 10) -> DataFrame:
 
 def top_stores_by_scaled_total(wide: DataFrame, k: int = 10) -> DataFrame:
     """Top k stores by total in hundreds of millions, ranked on the rounded figure."""
-    t = wide.groupBy("store_id").agg(_sum_cents().alias("_c"))
+    t = wide.groupBy("store_id").agg(sum_cents(VALUE).alias("_c"))
     scaled = (round_half_away(F.col("_c"), F.lit(10**8)) / F.lit(100.0)).alias(
         "total_hundred_millions"
     )
@@ -146,7 +143,7 @@ def total_by_store_type(clean: DataFrame) -> DataFrame:
         .agg(
             F.count_distinct("store_id").alias("stores"),
             F.count(F.lit(1)).alias("rows"),
-            _sum_cents().alias("_c"),
+            sum_cents(VALUE).alias("_c"),
         )
         .select(
             "store_format",
@@ -163,7 +160,7 @@ def total_by_dept(clean: DataFrame) -> DataFrame:
     return clean.groupBy("dept_id").agg(
         F.count_distinct("store_id").alias("stores"),
         F.count(F.lit(1)).alias("rows"),
-        money_from_cents(_sum_cents()).alias("total"),
+        money_from_cents(sum_cents(VALUE)).alias("total"),
     )
 
 
@@ -178,7 +175,7 @@ def top_depts_per_store(clean: DataFrame, k: int = 3) -> DataFrame:
     The window runs over one row per (store, department), after aggregation,
     so even the largest store is a small partition.
     """
-    t = clean.groupBy("store_id", "dept_id").agg(_sum_cents().alias("_c"))
+    t = clean.groupBy("store_id", "dept_id").agg(sum_cents(VALUE).alias("_c"))
     w = Window.partitionBy("store_id").orderBy(F.desc("_c"), F.asc("dept_id"))
     return (
         t.withColumn("rank", F.row_number().over(w))
@@ -195,7 +192,7 @@ def peak_week_by_store(clean: DataFrame) -> DataFrame:
     aggregate that picks the greatest total and, on a tie, the earliest week,
     so no window or sort over a store's weeks is needed.
     """
-    weekly = clean.groupBy("store_id", "week_date").agg(_sum_cents().alias("_c"))
+    weekly = clean.groupBy("store_id", "week_date").agg(sum_cents(VALUE).alias("_c"))
     per_store = weekly.groupBy("store_id").agg(
         F.max(F.struct(F.col("_c"), (-F.unix_date("week_date")).alias("_d"))).alias("_p"),
         F.sum("_c").alias("_s"),
@@ -220,8 +217,8 @@ def store_summary(clean: DataFrame) -> DataFrame:
         F.count_distinct("week_date").alias("weeks"),
         F.count_distinct("dept_id").alias("depts"),
         F.count(F.lit(1)).alias("rows"),
-        money_from_cents(_sum_cents()).alias("total"),
-        mean_from_cents(_sum_cents(), F.count(F.lit(1))).alias("mean_sales"),
+        money_from_cents(sum_cents(VALUE)).alias("total"),
+        mean_from_cents(sum_cents(VALUE), F.count(F.lit(1))).alias("mean_sales"),
     )
 
 
@@ -233,7 +230,7 @@ def negative_sales_by_store(clean: DataFrame) -> DataFrame:
         .agg(
             F.count(F.lit(1)).alias("rows"),
             F.count_if(neg).alias("negative_rows"),
-            money_from_cents(F.sum(F.when(neg, cents(VALUE)))).alias("negative_total"),
+            money_from_cents(sum_cents(VALUE, neg)).alias("negative_total"),
         )
         .where(F.col("negative_rows") > 0)
     )
@@ -244,7 +241,7 @@ def sales_per_square_foot(clean: DataFrame) -> DataFrame:
     return (
         clean.where(F.col("store_size").isNotNull() & (F.col("store_size") != 0))
         .groupBy("store_id", "store_size")
-        .agg(_sum_cents().alias("_c"))
+        .agg(sum_cents(VALUE).alias("_c"))
         .select(
             "store_id",
             "store_size",
@@ -256,9 +253,9 @@ def sales_per_square_foot(clean: DataFrame) -> DataFrame:
 
 def store_dept_share(clean: DataFrame) -> DataFrame:
     """Each department's share of its store's total."""
-    t = clean.groupBy("store_id", "dept_id").agg(_sum_cents().alias("_c"))
-    store_c = F.sum("_c").over(Window.partitionBy("store_id"))
-    return t.withColumn("_sc", store_c).select(
+    t = clean.groupBy("store_id", "dept_id").agg(sum_cents(VALUE).alias("_c"))
+    stores = t.groupBy("store_id").agg(F.sum("_c").alias("_sc"))
+    return t.join(stores, t["store_id"].eqNullSafe(stores["store_id"])).drop(stores["store_id"]).select(
         "store_id",
         "dept_id",
         money_from_cents(F.col("_c")).alias("total"),
@@ -270,25 +267,50 @@ def store_dept_share(clean: DataFrame) -> DataFrame:
 def store_concentration(clean: DataFrame) -> DataFrame:
     """Every store ranked by total with its share and cumulative share.
 
-    Ranking is a global order, so the final window holds one row per store
-    (bounded by the store list, not by the feed).
+    Stores are dealt out by ranges of their totals and ranked inside each range;
+    the ranges' own counts and sums, one row each, give what lies ahead of them.
+    The ranges are checkpointed, because they hold only for one execution.
     """
-    t = clean.groupBy("store_id").agg(_sum_cents().alias("_c"))
-    grand = t.agg(F.sum("_c")).scalar()
-    w = Window.orderBy(F.desc("_c"), F.asc("store_id"))
+    t = clean.groupBy("store_id").agg(sum_cents(VALUE).alias("_c"))
+    parts = int(t.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    order = [F.desc("_c"), F.asc("store_id")]
+    ranged = t.repartitionByRange(parts, *order).withColumn("_range", F.spark_partition_id()).checkpoint()
+    local = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    ahead = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = (
+        ranged.groupBy("_range")
+        .agg(F.count(F.lit(1)).alias("_n"), F.sum("_c").alias("_s"))
+        .select(
+            "_range",
+            F.coalesce(F.sum("_n").over(ahead), F.lit(0)).alias("_rows_ahead"),
+            F.coalesce(F.sum("_s").over(ahead), F.lit(0)).alias("_sum_ahead"),
+            F.sum("_s").over(Window.partitionBy()).alias("_grand"),
+        )
+    )
     return (
-        t.withColumn("rank", F.row_number().over(w).cast("long"))
-        .withColumn("_cum", F.sum("_c").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+        ranged.withColumn("_row", F.row_number().over(local))
+        .withColumn("_cum", F.sum("_c").over(local))
+        .join(ranges, "_range")
         .select(
             "store_id",
-            "rank",
+            (F.col("_rows_ahead") + F.col("_row")).cast("long").alias("rank"),
             money_from_cents(F.col("_c")).alias("total"),
-            safe_divide(F.col("_c"), grand).alias("share"),
-            safe_divide(F.col("_cum"), grand).alias("cumulative_share"),
+            safe_divide(F.col("_c"), F.col("_grand")).alias("share"),
+            safe_divide(F.col("_sum_ahead") + F.col("_cum"), F.col("_grand")).alias("cumulative_share"),
         )
     )
 
 
+def dept_markdown_lift(clean: DataFrame) -> DataFrame:
+    """Per department: mean sales of markdown rows and of other rows, and the lift between them.
+
+    A markdown row carries at least one markdown amount, whatever it is; a row
+    without indicators is an other row.
+    """
+    marked = reduce(lambda a, b: a | b, [is_present(m) for m in MARKDOWNS])
+    return holiday_lift(clean.withColumn("is_holiday", marked), "dept_id").withColumnRenamed("holiday_mean", "markdown_mean")
+
+
 def holiday_lift(df: DataFrame, *keys: str) -> DataFrame:
     """Per group: holiday and other-week means and the lift between them.
 
@@ -296,14 +318,13 @@ def holiday_lift(df: DataFrame, *keys: str) -> DataFrame:
     from the exact cent sums; NULL when a side has no rows or a zero total.
     """
     flag = F.col("is_holiday")
-    c = cents(VALUE)
     agg = (
         df.where(flag.isNotNull())
         .groupBy(*keys)
         .agg(
-            F.sum(F.when(flag, c)).alias("_hs"),
+            sum_cents(VALUE, flag).alias("_hs"),
             F.count_if(flag).alias("_hn"),
-            F.sum(F.when(~flag, c)).alias("_os"),
+            sum_cents(VALUE, ~flag).alias("_os"),
             F.count_if(~flag).alias("_on"),
         )
     )
@@ -359,7 +380,7 @@ def markdown_lagged_effect(clean: DataFrame, features: DataFrame, max_lag: int =
     forward to the ``max_lag`` weeks it precedes and joined to the weekly
     totals on (store, week).
     """
-    totals = clean.groupBy("store_id", "week_date").agg(_sum_cents().alias("_c"))
+    totals = clean.groupBy("store_id", "week_date").agg(sum_cents(VALUE).alias("_c"))
     flags = features.groupBy("store_id", "week_date").agg(
         *[F.bool_or(is_present(m)).alias(m) for m in MARKDOWNS]
     )
@@ -371,7 +392,6 @@ def markdown_lagged_effect(clean: DataFrame, features: DataFrame, max_lag: int =
             F.array(*[F.struct(F.lit(m).alias("markdown"), F.col(m).alias("present")) for m in MARKDOWNS])
         ).alias("_m"),
     )
-    shifted = broadcast_or_merge(shifted, features, max_lag * len(MARKDOWNS))
     pairs = totals.join(shifted, ["store_id", "week_date"], "inner")
     return (
         pairs.groupBy(F.col("_m.markdown").alias("markdown"), "lag_weeks", F.col("_m.present").alias("markdown_present"))
@@ -392,13 +412,12 @@ def markdown_presence_effect(clean: DataFrame) -> DataFrame:
     One aggregate pass computes all ten (markdown, present) states; the single
     result row is then unpivoted.
     """
-    c = cents(VALUE)
     aggs = []
     for m in MARKDOWNS:
         for present in (True, False):
             cond = is_present(m) if present else ~is_present(m)
             tag = f"{m}_{int(present)}"
-            aggs += [F.count_if(cond).alias(f"n_{tag}"), F.sum(F.when(cond, c)).alias(f"s_{tag}")]
+            aggs += [F.count_if(cond).alias(f"n_{tag}"), sum_cents(VALUE, cond).alias(f"s_{tag}")]
     row = clean.agg(*aggs)
     states = F.explode(
         F.array(
@@ -433,7 +452,7 @@ def calendar_rollup(clean: DataFrame) -> DataFrame:
         .agg(
             F.grouping_id().alias("_gid"),
             F.count(F.lit(1)).alias("rows"),
-            money_from_cents(_sum_cents()).alias("total"),
+            money_from_cents(sum_cents(VALUE)).alias("total"),
         )
     )
     level = (

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.exprs import is_present
-from tillroll.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small
 from tillroll.sources.schemas import FEED_COLUMNS, INDICATORS, WIDE_COLUMNS
 
 
@@ -29,19 +28,15 @@ def drop_missing_sales(feed: DataFrame, value: str = "weekly_sales") -> DataFram
 def enrich_with_stores(
     feed: DataFrame,
     stores: DataFrame,
-    broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS,
-    stores_bound: DataFrame | None = None,
 ) -> DataFrame:
     """Left-join store type and size on store_id.
 
     An unlisted store keeps one row with NULL attributes; a store listed k
-    times gives k rows.  Values pass through untrimmed.  ``stores_bound`` is
-    the relation ``stores`` was derived from, counted for the broadcast check.
+    times gives k rows.  Values pass through untrimmed.
     """
     s = stores.select(
         F.col("store_id").alias("_store_key"), "store_type", "store_size"
     )
-    s = broadcast_if_small(s, broadcast_rows, bounded_by=stores_bound)
     cols = feed.columns
     return feed.join(s, feed["store_id"] == s["_store_key"], "left").select(
         *[feed[c] for c in cols], s["store_type"], s["store_size"]
@@ -51,14 +46,11 @@ def enrich_with_stores(
 def enrich_with_features(
     df: DataFrame,
     features: DataFrame,
-    broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS,
-    features_bound: DataFrame | None = None,
 ) -> DataFrame:
     """Left-join the indicators on store_id, week_date and is_holiday.
 
     A NULL flag matches a NULL flag; true never matches false.  No match gives
-    NULL indicators, k matches give k rows.  ``features_bound`` is the
-    relation ``features`` was derived from, counted for the broadcast check.
+    NULL indicators, k matches give k rows.
     """
     x = features.select(
         F.col("store_id").alias("_store_key"),
@@ -66,7 +58,6 @@ def enrich_with_features(
         F.col("is_holiday").alias("_flag_key"),
         *INDICATORS,
     )
-    x = broadcast_if_small(x, broadcast_rows, bounded_by=features_bound)
     cond = (
         (df["store_id"] == x["_store_key"])
         & (df["week_date"] == x["_week_key"])
@@ -81,9 +72,6 @@ def build_wide(
     feed: DataFrame,
     stores: DataFrame,
     features: DataFrame,
-    broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS,
-    stores_bound: DataFrame | None = None,
-    features_bound: DataFrame | None = None,
 ) -> DataFrame:
     """The wide table W: feed + store attributes + indicators, sales present.
 
@@ -91,8 +79,8 @@ def build_wide(
     joins, so it is pushed to the scan and the joins see fewer rows.
     """
     valid = drop_missing_sales(feed.select(*FEED_COLUMNS))
-    with_stores = enrich_with_stores(valid, stores, broadcast_rows, stores_bound)
-    wide = enrich_with_features(with_stores, features, broadcast_rows, features_bound)
+    with_stores = enrich_with_stores(valid, stores)
+    wide = enrich_with_features(with_stores, features)
     return wide.select(*WIDE_COLUMNS)
 
 
@@ -100,7 +88,6 @@ def build_clean(
     feed: DataFrame,
     stores: DataFrame,
     features: DataFrame,
-    broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """The cleaned table C: each distinct row of W once (NULL equals NULL).
 
@@ -117,9 +104,6 @@ def build_clean(
         valid,
         stores.distinct(),
         features.distinct(),
-        broadcast_rows,
-        stores_bound=stores,
-        features_bound=features,
     )
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillroll.functions.exprs import cents, is_present, mean_from_cents
+from tillroll.functions.exprs import is_present, mean_from_cents, sum_cents
 from tillroll.operators.load import WIDE_CTE
 from tillroll.operators.quantiles import exact_quantiles
 
@@ -102,7 +102,7 @@ def describe_numeric(wide: DataFrame, columns: list[str] | None = None) -> DataF
         ok = is_present(x)
         xv = F.when(ok, x)
         if c == VALUE:
-            mean = mean_from_cents(F.sum(F.when(ok, cents(c))), F.count(xv))
+            mean = mean_from_cents(sum_cents(c, ok), F.count(xv))
         else:
             mean = F.avg(xv)
         std = F.lit(None).cast("double") if c == "week_date" else F.stddev_samp(xv)

@@ -12,16 +12,15 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.exprs import is_missing, is_present, normalized_store_type
 from tillroll.operators.load import WIDE_CTE
-from tillroll.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small
 from tillroll.sources.schemas import FEED_COLUMNS
 
 
-def _listed_stores(stores: DataFrame, broadcast_rows: int | None) -> DataFrame:
+def _listed_stores(stores: DataFrame) -> DataFrame:
     keys = stores.select(F.col("store_id").alias("_sk")).distinct().withColumn("_listed", F.lit(True))
-    return broadcast_if_small(keys, broadcast_rows, bounded_by=stores)
+    return keys
 
 
-def _feature_keys(features: DataFrame, broadcast_rows: int | None) -> DataFrame:
+def _feature_keys(features: DataFrame) -> DataFrame:
     keys = (
         features.select(
             F.col("store_id").alias("_fk_s"),
@@ -31,20 +30,20 @@ def _feature_keys(features: DataFrame, broadcast_rows: int | None) -> DataFrame:
         .distinct()
         .withColumn("_covered", F.lit(True))
     )
-    return broadcast_if_small(keys, broadcast_rows, bounded_by=features)
+    return keys
 
 
-def flag_listed(feed: DataFrame, stores: DataFrame, broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def flag_listed(feed: DataFrame, stores: DataFrame) -> DataFrame:
     """Adds boolean ``listed``: the feed row's store is on the store list."""
-    k = _listed_stores(stores, broadcast_rows)
+    k = _listed_stores(stores)
     return feed.join(k, feed["store_id"] == k["_sk"], "left").select(
         *[feed[c] for c in feed.columns], F.coalesce(k["_listed"], F.lit(False)).alias("listed")
     )
 
 
-def flag_covered(feed: DataFrame, features: DataFrame, broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def flag_covered(feed: DataFrame, features: DataFrame) -> DataFrame:
     """Adds boolean ``covered``: some indicator row has the same store, week and flag."""
-    k = _feature_keys(features, broadcast_rows)
+    k = _feature_keys(features)
     cond = (
         (feed["store_id"] == k["_fk_s"])
         & (feed["week_date"] == k["_fk_w"])
@@ -117,7 +116,6 @@ def holiday_flag_mismatch(feed: DataFrame, features: DataFrame) -> DataFrame:
         F.bool_or(F.col("is_holiday") == F.lit(False)).alias("_f"),
         F.bool_or(F.col("is_holiday").isNull()).alias("_n"),
     )
-    flags = broadcast_if_small(flags, DEFAULT_BROADCAST_ROWS, bounded_by=features)
     h = F.col("is_holiday")
     matched = (
         F.when(h.isNull(), F.coalesce(F.col("_n"), F.lit(False)))
@@ -167,13 +165,13 @@ def clean_store_list(stores: DataFrame) -> DataFrame:
 REASONS = ["missing_sales", "missing_holiday_flag", "unknown_store"]
 
 
-def validate_feed(feed: DataFrame, stores: DataFrame, broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def validate_feed(feed: DataFrame, stores: DataFrame) -> DataFrame:
     """Every feed row with ``reason``: the first rule it breaks, or NULL.
 
     Rules in order: missing_sales (NULL or NaN), missing_holiday_flag,
     unknown_store (not on the store list).
     """
-    f = flag_listed(feed.select(*FEED_COLUMNS), stores, broadcast_rows)
+    f = flag_listed(feed.select(*FEED_COLUMNS), stores)
     reason = (
         F.when(is_missing("weekly_sales"), F.lit("missing_sales"))
         .when(F.col("is_holiday").isNull(), F.lit("missing_holiday_flag"))

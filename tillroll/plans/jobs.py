@@ -200,6 +200,10 @@ def holiday_lift_by_store(spark, data_dir):
     return kpis.holiday_lift_by_store(clean(spark, data_dir))
 
 
+def dept_markdown_lift(spark, data_dir):
+    return kpis.dept_markdown_lift(clean(spark, data_dir))
+
+
 def dept_holiday_lift(spark, data_dir):
     return kpis.holiday_lift_by_dept(clean(spark, data_dir))
 
@@ -347,7 +351,7 @@ def seasonal_naive_forecast(spark, data_dir, horizon: int = 13):
 
 # --- feed history ----------------------------------------------------------
 
-DEFAULT_AS_OF = "2023-07-01 00:00:00"
+DEFAULT_AS_OF = "2023-07-01 00:00:00+00:00"
 
 
 def sales_as_of(spark, data_dir, as_of: str = DEFAULT_AS_OF):

@@ -12,25 +12,31 @@ at run time), the union of old and new versions is reduced to one version per
 key, staged, and then swapped in with dynamic partition overwrite.  Because
 the choice of version is a maximum, merging is order-free and idempotent:
 re-applying a batch, or replaying one after a failure, leaves the same table.
-A staged batch that finished writing is reused on replay, so a crash during
-the swap cannot lose the rows of the weeks being replaced.
+A merge that was staged but not swapped in, because the job was lost between
+the two, is part of the next merge, so the rows of the weeks it was replacing
+are never lost.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from tillroll.operators.history import current_rows, latest_versions
 from tillroll.sources.schemas import FEED_COLUMNS, FEED_SCHEMA
 
 
+def _file_system(spark: SparkSession, path: str):
+    """The Hadoop file system of ``path`` and the path as it takes it."""
+    at = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return at.getFileSystem(spark._jsc.hadoopConfiguration()), at
+
+
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.schema(FEED_SCHEMA).parquet(path)
-    except AnalysisException:
-        return None
+    """The stored rows, or None where nothing has been stored yet; other faults are raised."""
+    files, at = _file_system(spark, path)
+    return spark.read.schema(FEED_SCHEMA).parquet(path) if files.exists(at) else None
 
 
 def read_versions(spark: SparkSession, table_path: str) -> DataFrame:
@@ -46,33 +52,34 @@ def read_current(spark: SparkSession, table_path: str) -> DataFrame:
     return current_rows(read_versions(spark, table_path))
 
 
-def _staged(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        df = spark.read.schema(FEED_SCHEMA).parquet(path)
-        # a staging folder is complete once Spark's commit wrote _SUCCESS
-        spark.read.text(f"{path}/_SUCCESS")
-        return df
-    except AnalysisException:
-        return None
+def _left_over(spark: SparkSession, staging: str) -> list[str]:
+    """Merges that were staged completely (Spark marks them so) but not swapped in."""
+    files, at = _file_system(spark, staging)
+    if not files.exists(at):
+        return []
+    made = [str(f.getPath()) for f in files.listStatus(at)]
+    has = lambda path, name: files.exists(_file_system(spark, f"{path}/{name}")[1])
+    return [p for p in made if has(p, "_SUCCESS") and not has(p, "_APPLIED")]
 
 
-def merge_batch(spark: SparkSession, table_path: str, batch: DataFrame, batch_id: int) -> None:
-    """Merge feed rows into the stored table at ``table_path``.
+def merge_batch(spark: SparkSession, table_path: str, batch: DataFrame) -> None:
+    """Merge feed rows into the stored table at ``table_path``; one merge at a time.
 
-    ``batch_id`` names the staging folder, so a replayed batch finds the
-    merge it already computed.
+    Old and new versions are reduced to one per key, staged, and swapped in.
     """
-    staging = f"{table_path}_staging/batch={int(batch_id)}"
-    merged = _staged(spark, staging)
-    if merged is None:
-        incoming = latest_versions(batch.select(*FEED_COLUMNS))
-        weeks = incoming.select("week_date").distinct()
-        old = read_versions(spark, table_path).join(weeks, "week_date", "left_semi")
-        merged_plan = latest_versions(old.unionByName(incoming))
-        merged_plan.write.mode("overwrite").parquet(staging)
-        merged = spark.read.schema(FEED_SCHEMA).parquet(staging)
+    staging = f"{table_path}_staging"
+    left_over = _left_over(spark, staging)
+    incoming = batch.select(*FEED_COLUMNS)
+    for path in left_over:
+        incoming = incoming.unionByName(spark.read.schema(FEED_SCHEMA).parquet(path))
+    weeks = incoming.select("week_date").distinct()
+    old = read_versions(spark, table_path).join(weeks, "week_date", "left_semi")
+    own = f"{staging}/{uuid.uuid4().hex}"
+    latest_versions(old.unionByName(incoming)).write.parquet(own)
     (
-        merged.select(*FEED_COLUMNS)
+        spark.read.schema(FEED_SCHEMA)
+        .parquet(own)
+        .select(*FEED_COLUMNS)
         # rebalance: adaptive execution splits large weeks and packs small ones
         .hint("rebalance", "week_date")
         .write.mode("overwrite")
@@ -80,12 +87,8 @@ def merge_batch(spark: SparkSession, table_path: str, batch: DataFrame, batch_id
         .partitionBy("week_date")
         .parquet(table_path)
     )
-
-
-def current_table_counts(spark: SparkSession, table_path: str) -> DataFrame:
-    """Stored keys, and how many of them are withdrawn."""
-    v = read_versions(spark, table_path)
-    return v.agg(
-        F.count(F.lit(1)).alias("keys"),
-        F.count_if(F.col("weekly_sales").isNull() | F.isnan("weekly_sales")).alias("withdrawn"),
-    )
+    for path in left_over:
+        files, mark = _file_system(spark, f"{path}/_APPLIED")
+        files.create(mark).close()
+    files, at = _file_system(spark, own)
+    files.delete(at, True)

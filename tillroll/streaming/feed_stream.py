@@ -121,7 +121,7 @@ def stream_upsert(
     stream = feed_stream(spark, source, max_files_per_trigger)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(batch.sparkSession, table_path, batch, batch_id)
+        merge_batch(batch.sparkSession, table_path, batch)
 
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge)
     return _run(writer, available_now)
