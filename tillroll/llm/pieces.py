@@ -11,7 +11,6 @@ import re
 from collections.abc import Callable, Iterable
 from itertools import chain
 
-_NO_WORD_NEXT = re.compile(r" (?:\s|\Z)")
 _CUT = re.compile(r"(?= \S)")
 
 
@@ -23,6 +22,8 @@ class PieceCache(dict):
         self.encode, self.special, self.limit = encode, list(special), limit
 
     def __missing__(self, rest: str) -> bytes:
+        if not rest or rest[0].isspace():
+            raise KeyError(rest)  # the space in front belongs to a run of white space, not to a word
         if len(self) >= self.limit:
             self.clear()
         found = self.encode(" " + rest)
@@ -40,11 +41,9 @@ class PieceCache(dict):
             return b""
         if any(s in text for s in self.special):
             return self.encode(text)
-        if _NO_WORD_NEXT.search(text):
+        first, *rest = text.split(" ")
+        try:
+            return b"".join(chain((self.encode(first) if first else b"",), map(self.__getitem__, rest)))
+        except KeyError:
             first, *rest = _CUT.split(text)
-            if not first:
-                return b"".join(self[p[1:]] for p in rest)
-            rest = (p[1:] for p in rest)
-        else:
-            first, *rest = text.split(" ")
-        return b"".join(chain((self.encode(first) if first else b"",), map(self.__getitem__, rest)))
+            return b"".join(chain((self.encode(first) if first else b"",), (self[p[1:]] for p in rest)))

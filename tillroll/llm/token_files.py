@@ -16,6 +16,7 @@ reader decodes thousands of them side by side with one table look-up a token.
 from __future__ import annotations
 
 import string
+import struct
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -112,8 +113,9 @@ class PieceEncoder:
     """Token ids of short pieces of text by a byte-level BPE tokenizer.
 
     A word of letters is one unit for the tokenizer's model and needs no
-    splitting first; punctuation behind a word is a unit of its own.  All other
-    pieces take the tokenizer's whole path.
+    splitting first; punctuation behind a word is a unit of its own, and so is a
+    single line feed between words.  All other pieces take the tokenizer's whole
+    path.
     """
 
     BEHIND = "".join(c for c in string.punctuation if c != "'")
@@ -123,17 +125,24 @@ class PieceEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.model = self.tokenizer.model
-        self.width = _width(self.tokenizer.get_vocab_size())
+        self.letter = "H" if _width(self.tokenizer.get_vocab_size()) == "<u2" else "I"
         self.characters = dict(enumerate(byte_characters()))
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.space = self.characters[ord(" ")]
         self.units: dict[str, bytes] = {}
 
+    def _packed(self, ids: list[int]) -> bytes:
+        return struct.pack(f"<{len(ids)}{self.letter}", *ids)
+
     def unit(self, text: str) -> bytes:
         found = self.units.get(text)
         if found is None:
-            letters = text.encode().decode("latin-1").translate(self.characters)
-            found = np.array([t.id for t in self.model.tokenize(letters)], self.width).tobytes()
-            if len(self.units) >= 1 << 18:
+            if text.isascii() and text.isprintable():
+                letters = text.replace(" ", self.space)
+            else:
+                letters = text.encode().decode("latin-1").translate(self.characters)
+            found = self._packed([t.id for t in self.model.tokenize(letters)])
+            if len(self.units) >= 1 << 19:
                 self.units.clear()
             self.units[text] = found
         return found
@@ -143,14 +152,18 @@ class PieceEncoder:
             word = text.rstrip(self.BEHIND)
             if word.removeprefix(" ").isalpha():
                 return self.unit(word) + (self.unit(text[len(word) :]) if len(word) < len(text) else b"")
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.width).tobytes()
+            line, feed, following = text.partition("\n")
+            if line and following and not line[-1].isspace() and not following[0].isspace():
+                return self(line) + self.unit(feed) + self(following)
+        return self._packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
 
 
 @lru_cache(maxsize=2)
 def _pieces(tokenizer: str) -> PieceCache:
     """One cache for all tasks of a Python worker."""
     encoder = PieceEncoder(tokenizer)
-    return PieceCache(encoder, encoder.special)
+    # Rare pieces are rare words with a sign behind them, so the encoder's own units serve them better.
+    return PieceCache(encoder, encoder.special, 1 << 16)
 
 
 def _width(vocabulary: int) -> str:
@@ -219,10 +232,11 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str) -> None:
                 names=["doc_id", "n_tokens", "bits", "checkpoints"],
             )
 
-    blocks = ids.mapInArrow(pack, "doc_id long, n_tokens long, bits binary, checkpoints array<long>")
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = blocks.repartitionByRange(parts, "doc_id").sortWithinPartitions("doc_id", "n_tokens")
-    ordered.select(F.monotonically_increasing_id().alias("place"), "*").write.parquet(f"{path}/blocks")
+    # Rows are put in order before they are packed: finding the ranges reads them once more.
+    order = ["doc_id", F.xxhash64("ids")]
+    ordered = ids.repartitionByRange(int(spark.conf.get("spark.sql.shuffle.partitions")), *order).sortWithinPartitions(*order)
+    blocks = ordered.mapInArrow(pack, "doc_id long, n_tokens long, bits binary, checkpoints array<long>")
+    blocks.select(F.monotonically_increasing_id().alias("place"), "*").write.parquet(f"{path}/blocks")
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
