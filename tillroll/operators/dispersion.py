@@ -22,7 +22,7 @@ from tillroll.functions.sql_text import CENTS
 from tillroll.functions.sql_text import mean as _m
 from tillroll.functions.sql_text import round_ratio as _rr
 from tillroll.operators.load import WIDE_CTE
-from tillroll.operators.quantiles import exact_quantiles
+from tillroll.operators.quantiles import quantiles_of_counts, value_counts
 
 VALUE = "weekly_sales"
 
@@ -86,10 +86,14 @@ def store_cv_population(wide: DataFrame) -> DataFrame:
     return g.select("store_id", cv.alias("cv")).orderBy(F.desc_nulls_last("cv"), F.asc("store_id"))
 
 
-def holiday_fences(clean: DataFrame, whisker: float = 1.5) -> DataFrame:
-    """Quartiles and fences per holiday label, computed exactly and distributed."""
+def _holiday_values(clean: DataFrame) -> DataFrame:
+    """How often each sales value occurs per holiday label."""
     labelled = clean.where(F.col("is_holiday").isNotNull()).withColumn("label", holiday_label())
-    q = exact_quantiles(labelled, VALUE, [0.25, 0.5, 0.75], ["label"])
+    return value_counts(labelled, VALUE, ["label"])
+
+
+def _fences(values: DataFrame, whisker: float) -> DataFrame:
+    q = quantiles_of_counts(values, [0.25, 0.5, 0.75], ["label"])
     iqr = F.col("q2") - F.col("q0")
     return q.select(
         "label",
@@ -101,23 +105,29 @@ def holiday_fences(clean: DataFrame, whisker: float = 1.5) -> DataFrame:
     )
 
 
+def holiday_fences(clean: DataFrame, whisker: float = 1.5) -> DataFrame:
+    """Quartiles and fences per holiday label, computed exactly and distributed."""
+    return _fences(_holiday_values(clean), whisker)
+
+
 def holiday_box_stats(clean: DataFrame, whisker: float = 1.5) -> DataFrame:
     """Box-plot figures per holiday label: quartiles, whiskers and outlier count.
 
-    The fence table has one row per label, so joining it back is a broadcast
-    of two rows; the whiskers and outlier count are then one more aggregate.
+    Everything comes from the counts of the sales values, so the cleaned table
+    is computed once.  The fence table has one row per label, so joining it back
+    is a broadcast of two rows.
     """
-    fences = holiday_fences(clean, whisker)
-    labelled = clean.where(F.col("is_holiday").isNotNull()).withColumn("label", holiday_label())
-    v = F.col(VALUE)
+    values = _holiday_values(clean)
+    fences = _fences(values, whisker)
+    v = F.col("_v")
     inside = v.between(F.col("low_fence"), F.col("high_fence"))
     ext = (
-        labelled.join(F.broadcast(fences.select("label", "low_fence", "high_fence")), "label")
+        values.join(F.broadcast(fences.select("label", "low_fence", "high_fence")), "label")
         .groupBy("label")
         .agg(
             F.min(F.when(inside, v)).alias("_lo"),
             F.max(F.when(inside, v)).alias("_hi"),
-            F.count_if(~inside).alias("outliers"),
+            F.sum(F.when(inside, 0).otherwise(F.col("_c"))).alias("outliers"),
         )
     )
     return fences.join(ext, "label").select(

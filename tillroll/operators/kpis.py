@@ -442,17 +442,19 @@ def markdown_presence_effect(clean: DataFrame) -> DataFrame:
 
 
 def calendar_rollup(clean: DataFrame) -> DataFrame:
-    """Totals by year, quarter and month with subtotals and a grand total."""
+    """Totals by year, quarter and month with subtotals and a grand total.
+
+    Weeks are totalled first, so the rollup copies weeks instead of rows.
+    """
     d = F.col("week_date")
+    weeks = clean.groupBy("week_date").agg(F.count(F.lit(1)).alias("_n"), sum_cents(VALUE).alias("_s"))
     g = (
-        clean.select(
-            F.year(d).alias("year"), F.quarter(d).alias("quarter"), F.month(d).alias("month"), VALUE
-        )
+        weeks.select(F.year(d).alias("year"), F.quarter(d).alias("quarter"), F.month(d).alias("month"), "_n", "_s")
         .rollup("year", "quarter", "month")
         .agg(
             F.grouping_id().alias("_gid"),
-            F.count(F.lit(1)).alias("rows"),
-            money_from_cents(sum_cents(VALUE)).alias("total"),
+            F.sum("_n").alias("rows"),
+            money_from_cents(F.sum("_s")).alias("total"),
         )
     )
     level = (

@@ -7,13 +7,15 @@ unpivoted into one row per column.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillroll.functions.exprs import is_present, mean_from_cents, sum_cents
-from tillroll.operators.load import WIDE_CTE
-from tillroll.operators.quantiles import exact_quantiles
+from tillroll.functions.exprs import cents, is_present, mean_from_cents
+from tillroll.operators.load import WIDE_CTE, drop_missing_sales
+from tillroll.operators.quantiles import quantiles_of_counts, value_counts
 
 VALUE = "weekly_sales"
 
@@ -92,54 +94,53 @@ def describe_numeric(wide: DataFrame, columns: list[str] | None = None) -> DataF
     """count, mean, sample std, min, exact quartiles and max per numeric column.
 
     is_holiday counts as 1/0 and week_date as days since 1970-01-01 (no std).
-    Moments come from one aggregate pass; quartiles from the distributed
-    exact-quantile operator over the columns stacked as (name, value).
+    All figures come from how often each column holds each value.  Only the
+    columns that differ from row to row are counted row by row; the others are
+    the same for all departments of a store's week, which are counted first.
     """
     columns = columns or DESCRIBED
-    aggs = []
-    for c in columns:
-        x = _numeric(c)
-        ok = is_present(x)
-        xv = F.when(ok, x)
-        if c == VALUE:
-            mean = mean_from_cents(sum_cents(c, ok), F.count(xv))
-        else:
-            mean = F.avg(xv)
-        std = F.lit(None).cast("double") if c == "week_date" else F.stddev_samp(xv)
-        aggs += [
-            F.count(xv).alias(f"{c}__n"),
-            mean.alias(f"{c}__mean"),
-            std.alias(f"{c}__std"),
-            F.min(xv).alias(f"{c}__min"),
-            F.max(xv).alias(f"{c}__max"),
-        ]
-    moments = _unpivot_row(
-        wide.agg(*aggs),
-        [
-            (
-                F.lit(c).alias("column_name"),
-                F.col(f"{c}__n").alias("count"),
-                F.col(f"{c}__mean").alias("mean"),
-                F.col(f"{c}__std").alias("std"),
-                F.col(f"{c}__min").alias("min"),
-                F.col(f"{c}__max").alias("max"),
-            )
-            for c in columns
-        ],
+    of_row = [c for c in columns if c in (VALUE, "dept_id")]
+    of_week = [c for c in columns if c not in of_row]
+    parts = []
+    if of_row:
+        parts.append(_stacked(wide.withColumn("_n", F.lit(1).cast("long")), of_row))
+    if of_week:
+        parts.append(_stacked(wide.groupBy(*of_week).agg(F.count(F.lit(1)).alias("_n")), of_week))
+    values = value_counts(reduce(DataFrame.unionByName, parts), "v", ["column_name"], weight="_n")
+
+    v, n, name = F.col("_v"), F.col("_c"), F.col("column_name")
+    in_cents = F.when(name == VALUE, cents("_v").cast("decimal(18,0)") * n)
+    totals = values.groupBy("column_name").agg(
+        F.sum("_c").alias("count"),
+        F.when(name == VALUE, mean_from_cents(F.sum(in_cents), F.sum("_c"))).otherwise(F.sum(v * n) / F.sum("_c")).alias("mean"),
+        F.min("_v").alias("min"),
+        F.max("_v").alias("max"),
     )
-    stacked = wide.select(
-        F.explode(
-            F.array(*[F.struct(F.lit(c).alias("column_name"), _numeric(c).alias("v")) for c in columns])
-        ).alias("e")
-    ).select("e.*")
-    q = exact_quantiles(stacked, "v", [0.25, 0.5, 0.75], ["column_name"]).select(
+    # One row per column, so the means go to every task.
+    spread = (
+        values.join(F.broadcast(totals.select("column_name", "mean")), "column_name")
+        .where(name != "week_date")
+        .groupBy("column_name")
+        .agg(F.sqrt(F.try_divide(F.sum(n * (v - F.col("mean")) ** 2), F.sum("_c") - 1)).alias("std"))
+    )
+    quartiles = quantiles_of_counts(values, [0.25, 0.5, 0.75], ["column_name"]).select(
         "column_name", F.col("q0").alias("q25"), F.col("q1").alias("q50"), F.col("q2").alias("q75")
     )
-    return moments.join(F.broadcast(q), "column_name", "left").select(
-        "column_name", "count", "mean", "std", "min", "q25", "q50", "q75", "max"
+    names = wide.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
+    return (
+        names.join(totals, "column_name", "left")
+        .join(spread, "column_name", "left")
+        .join(quartiles, "column_name", "left")
+        .select("column_name", F.coalesce("count", F.lit(0)).alias("count"), "mean", "std", "min", "q25", "q50", "q75", "max")
     )
 
 
+def _stacked(df: DataFrame, columns: list[str]) -> DataFrame:
+    """One row (column_name, v) for each of ``columns``, beside _n."""
+    pairs = [F.struct(F.lit(c).alias("column_name"), _numeric(c).alias("v")) for c in columns]
+    return df.select(F.explode(F.array(*pairs)).alias("e"), "_n").select("e.*", "_n")
+
+
 def duplicate_row_count(wide: DataFrame, clean: DataFrame) -> DataFrame:
     """Rows of ``wide`` minus its distinct rows, given ``clean`` = distinct(wide)."""
     tally = wide.select(F.lit(1).alias("w"), F.lit(0).alias("c")).unionByName(
@@ -150,6 +151,34 @@ def duplicate_row_count(wide: DataFrame, clean: DataFrame) -> DataFrame:
     )
 
 
+def _multiplicity(df: DataFrame, keys: list[str], tag: str) -> DataFrame:
+    """Rows and distinct rows of ``df`` for each key."""
+    kinds = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    return kinds.groupBy(*[F.col(k).alias(f"{tag}_{k}") for k in keys]).agg(
+        F.sum("_n").alias(f"{tag}_rows"), F.count(F.lit(1)).alias(f"{tag}_kinds")
+    )
+
+
+def duplicate_rows_of_load(feed: DataFrame, stores: DataFrame, features: DataFrame) -> DataFrame:
+    """What :func:`duplicate_row_count` says of the wide table, without joining its rows.
+
+    A key's wide rows are its feed rows times its store listings times its
+    indicator rows, and its distinct ones the product of the distinct rows.
+    """
+    keys = ["store_id", "week_date", "is_holiday"]
+    f = _multiplicity(drop_missing_sales(feed), keys, "f")
+    s = _multiplicity(stores, ["store_id"], "s")
+    x = _multiplicity(features, keys, "x")
+    same_week = (
+        (F.col("f_store_id") == F.col("x_store_id"))
+        & (F.col("f_week_date") == F.col("x_week_date"))
+        & F.col("f_is_holiday").eqNullSafe(F.col("x_is_holiday"))
+    )
+    joined = f.join(s, F.col("f_store_id") == F.col("s_store_id"), "left").join(x, same_week, "left")
+    product = lambda what: F.col(f"f_{what}") * F.coalesce(f"s_{what}", F.lit(1)) * F.coalesce(f"x_{what}", F.lit(1))
+    return joined.agg(F.coalesce(F.sum(product("rows") - product("kinds")), F.lit(0)).cast("long").alias("duplicate_rows"))
+
+
 PREVIEW_ORDER = [
     "week_date",
     "store_id",

@@ -29,37 +29,53 @@ from pyspark.sql import functions as F
 from tillroll.functions.exprs import is_present
 
 
-def exact_quantiles(
+def value_counts(
     df: DataFrame,
     value: str,
-    probs: list[float],
-    group_cols: list[str] | None = None,
+    group_cols: list[str],
+    weight: str | None = None,
     num_partitions: int | None = None,
 ) -> DataFrame:
-    """One row per group: group columns, n, then ``q{i}`` for each of ``probs``.
+    """How often each group holds each value: group columns, _v, _c and _pid, stored.
 
-    NULL and NaN values are ignored; groups without values get no row.
+    NULL and NaN values are ignored.  ``weight``: column that says how many
+    rows each row stands for.
     """
-    g = list(group_cols or [])
-    drop_key = not g
-    if drop_key:
-        df = df.withColumn("_all", F.lit(0))
-        g = ["_all"]
-    spark = df.sparkSession
-    parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-
+    parts = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = F.lit(1).cast("long") if weight is None else F.col(weight)
     counts = (
         df.where(is_present(value))
-        .select(*g, F.col(value).cast("double").alias("_v"))
-        .groupBy(*g, "_v")
-        .agg(F.count(F.lit(1)).alias("_c"))
+        .select(*group_cols, F.col(value).cast("double").alias("_v"), rows.alias("_c"))
+        .groupBy(*group_cols, "_v")
+        .agg(F.sum("_c").alias("_c"))
     )
-    ranged = (
-        counts.repartitionByRange(parts, *g, "_v")
+    return (
+        counts.repartitionByRange(parts, *group_cols, "_v")
         .withColumn("_pid", F.spark_partition_id())
         .checkpoint(eager=True)
     )
 
+
+def exact_quantiles(
+    df: DataFrame,
+    value: str,
+    probs: list[float],
+    group_cols: list[str] | None = None,
+    num_partitions: int | None = None,
+) -> DataFrame:
+    """One row per group: group columns, n, then ``q{i}`` for each of ``probs``.
+
+    NULL and NaN values are ignored; groups without values get no row.
+    """
+    if group_cols:
+        return quantiles_of_counts(value_counts(df, value, group_cols, num_partitions=num_partitions), probs, group_cols)
+    counts = value_counts(df.withColumn("_all", F.lit(0)), value, ["_all"], num_partitions=num_partitions)
+    return quantiles_of_counts(counts, probs, ["_all"]).drop("_all")
+
+
+def quantiles_of_counts(ranged: DataFrame, probs: list[float], group_cols: list[str]) -> DataFrame:
+    """The quantiles of :func:`exact_quantiles`, from what :func:`value_counts` returns."""
+    g = group_cols
     # per (group, partition): values held and where the partition's slice starts
     slices = ranged.groupBy(*g, "_pid").agg(F.sum("_c").alias("_k"))
     before = Window.partitionBy(*g).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
@@ -78,7 +94,7 @@ def exact_quantiles(
     local = Window.partitionBy("_pid", *g).orderBy("_v").rowsBetween(Window.unboundedPreceding, -1)
     spans = (
         ranged.withColumn("_before", F.coalesce(F.sum("_c").over(local), F.lit(0)))
-        .join(F.broadcast(slices), [*g, "_pid"], "inner")
+        .join(slices, [*g, "_pid"])
         .withColumn("_start", F.col("_off") + F.col("_before"))
         .withColumn("_end", F.col("_start") + F.col("_c"))
     )
@@ -99,5 +115,4 @@ def exact_quantiles(
         pos = F.lit(float(p)) * (F.col("n") - 1)
         lo, hi = value_at(F.floor(pos)), value_at(F.ceil(pos))
         outs.append((lo + (hi - lo) * (pos - F.floor(pos))).alias(f"q{i}"))
-    res = at.select(*g, "n", *outs)
-    return res.drop("_all") if drop_key else res
+    return at.select(*g, "n", *outs)

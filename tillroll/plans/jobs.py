@@ -80,7 +80,7 @@ def missing_value_counts(spark, data_dir):
 
 
 def duplicate_row_count(spark, data_dir):
-    return profiling.duplicate_row_count(wide(spark, data_dir), clean(spark, data_dir))
+    return profiling.duplicate_rows_of_load(*inputs(spark, data_dir))
 
 
 def preview_rows(spark, data_dir):

@@ -94,6 +94,13 @@ def run_sql(spark: SparkSession, wide: DataFrame, statement: str, view: str = WI
     return spark.sql(statement)
 
 
-def sql_query(spark: SparkSession, data_dir: str, statement: str = EXAMPLE_STATEMENT) -> DataFrame:
-    """A user's SQL over the wide table (by default: rows and total per store)."""
-    return run_sql(spark, load.build_wide(*read_inputs(spark, data_dir)), statement)
+def sql_query(
+    spark: SparkSession, data_dir: str, statement: str = EXAMPLE_STATEMENT, table_path: str | None = None
+) -> DataFrame:
+    """A user's SQL over the wide table (by default: rows and total per store).
+
+    ``table_path``: a wide table stored by an earlier load, read instead of
+    joining the inputs again.
+    """
+    wide = read_table(spark, table_path) if table_path else load.build_wide(*read_inputs(spark, data_dir))
+    return run_sql(spark, wide, statement)
