@@ -45,6 +45,17 @@ def test_totals_and_means(tables):
     approx(col(kpis.total_by_store(c).orderBy("store_id"), "total"), [1000, 2040, 60])
 
 
+def test_figures_from_totals_equal_those_from_rows(spark, tables):
+    # Made-up repeated listings and indicators multiply rows of the wide table.
+    f, s, x = frames(spark)
+    s, x = s.union(s).union(s.withColumn("store_size", F.lit(7).cast("long"))), x.union(x)
+    for rows, totals in [(load.build_wide(f, s, x), load.wide_totals(f, s, x)), (load.build_clean(f, s, x), load.clean_totals(f, s, x))]:
+        for figures in (kpis.overall_kpis, kpis.total_by_store, kpis.mean_by_date, kpis.holiday_lift_by_store, kpis.calendar_rollup):
+            assert sorted(map(str, figures(totals).collect())) == sorted(map(str, figures(rows).collect()))
+    none = load.wide_totals(*frames(spark, fact=[]))
+    assert kpis.overall_kpis(none).first()["mean_sales"] is None and kpis.total_by_store(none).count() == 0
+
+
 def test_holiday_mean_labels_follow_flag(tables):
     _, c = tables
     rows = kpis.holiday_mean(c).collect()

@@ -5,6 +5,9 @@ rankings order on the exact figure and break ties by the smaller key, so
 results are repeatable however the data is partitioned.  Top-k results are
 ``orderBy(...).limit(k)``, which Spark executes as a distributed top-k
 (``TakeOrderedAndProject``) without sorting the whole input.
+
+Figures by store, week and holiday flag alone take either the rows of the wide
+table or its totals by those three (``tillroll.operators.load.wide_totals``).
 """
 
 from __future__ import annotations
@@ -28,7 +31,7 @@ from tillroll.functions.sql_text import CENTS
 from tillroll.functions.sql_text import mean as _m
 from tillroll.functions.sql_text import money as _money
 from tillroll.functions.sql_text import round_ratio as _rr
-from tillroll.operators.load import WIDE_CTE
+from tillroll.operators.load import WIDE_CTE, sales_cents, sales_rows
 from tillroll.sources.schemas import MARKDOWNS
 
 VALUE = "weekly_sales"
@@ -36,7 +39,7 @@ VALUE = "weekly_sales"
 
 def overall_kpis(wide: DataFrame) -> DataFrame:
     """One row: total in billions to 4 places and mean per row to 2 places."""
-    agg = wide.agg(sum_cents(VALUE).alias("s"), F.count(F.lit(1)).alias("n"))
+    agg = wide.agg(sales_cents(wide).alias("s"), sales_rows(wide).alias("n"))
     return agg.select(
         (round_half_away(F.col("s"), F.lit(10**7)) / F.lit(1e4)).alias("total_billions"),
         (round_half_away(F.col("s"), F.col("n")) / F.lit(100.0)).alias("mean_sales"),
@@ -45,13 +48,13 @@ def overall_kpis(wide: DataFrame) -> DataFrame:
 
 def total_by(df: DataFrame, *keys: str) -> DataFrame:
     """Exact total sales per group: keys, total."""
-    return df.groupBy(*keys).agg(money_from_cents(sum_cents(VALUE)).alias("total"))
+    return df.groupBy(*keys).agg(money_from_cents(sales_cents(df)).alias("total"))
 
 
 def mean_by(df: DataFrame, *keys: str) -> DataFrame:
     """Exact mean sales per row per group: keys, mean_sales."""
     return df.groupBy(*keys).agg(
-        mean_from_cents(sum_cents(VALUE), F.count(F.lit(1))).alias("mean_sales")
+        mean_from_cents(sales_cents(df), sales_rows(df)).alias("mean_sales")
     )
 
 
@@ -69,7 +72,7 @@ def mean_by_date_rounded(wide: DataFrame) -> DataFrame:
     """Mean sales per row per week rounded to cents, in week order."""
     return (
         wide.groupBy("week_date")
-        .agg(sum_cents(VALUE).alias("s"), F.count(F.lit(1)).alias("n"))
+        .agg(sales_cents(wide).alias("s"), sales_rows(wide).alias("n"))
         .select(
             "week_date",
             (round_half_away(F.col("s"), F.col("n")) / F.lit(100.0)).alias("mean_sales"),
@@ -92,13 +95,13 @@ def holiday_mean(clean: DataFrame) -> DataFrame:
         clean.where(F.col("is_holiday").isNotNull())
         .withColumn("label", holiday_label())
         .groupBy("label")
-        .agg(mean_from_cents(sum_cents(VALUE), F.count(F.lit(1))).alias("mean_sales"))
+        .agg(mean_from_cents(sales_cents(clean), sales_rows(clean)).alias("mean_sales"))
         .orderBy(F.desc("mean_sales"), "label")
     )
 
 
 def _ranked_totals(df: DataFrame, key: str, k: int, ascending: bool) -> DataFrame:
-    t = df.groupBy(key).agg(sum_cents(VALUE).alias("_c"))
+    t = df.groupBy(key).agg(sales_cents(df).alias("_c"))
     order = F.asc("_c") if ascending else F.desc("_c")
     return (
         t.orderBy(order, F.asc(key))
@@ -119,7 +122,7 @@ def bottom_stores_by_total(clean: DataFrame, k: int = 10) -> DataFrame:
 
 def top_stores_by_scaled_total(wide: DataFrame, k: int = 10) -> DataFrame:
     """Top k stores by total in hundreds of millions, ranked on the rounded figure."""
-    t = wide.groupBy("store_id").agg(sum_cents(VALUE).alias("_c"))
+    t = wide.groupBy("store_id").agg(sales_cents(wide).alias("_c"))
     scaled = (round_half_away(F.col("_c"), F.lit(10**8)) / F.lit(100.0)).alias(
         "total_hundred_millions"
     )
@@ -192,7 +195,7 @@ def peak_week_by_store(clean: DataFrame) -> DataFrame:
     aggregate that picks the greatest total and, on a tie, the earliest week,
     so no window or sort over a store's weeks is needed.
     """
-    weekly = clean.groupBy("store_id", "week_date").agg(sum_cents(VALUE).alias("_c"))
+    weekly = clean.groupBy("store_id", "week_date").agg(sales_cents(clean).alias("_c"))
     per_store = weekly.groupBy("store_id").agg(
         F.max(F.struct(F.col("_c"), (-F.unix_date("week_date")).alias("_d"))).alias("_p"),
         F.sum("_c").alias("_s"),
@@ -271,7 +274,7 @@ def store_concentration(clean: DataFrame) -> DataFrame:
     the ranges' own counts and sums, one row each, give what lies ahead of them.
     The ranges are checkpointed, because they hold only for one execution.
     """
-    t = clean.groupBy("store_id").agg(sum_cents(VALUE).alias("_c"))
+    t = clean.groupBy("store_id").agg(sales_cents(clean).alias("_c"))
     parts = int(t.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     order = [F.desc("_c"), F.asc("store_id")]
     ranged = t.repartitionByRange(parts, *order).withColumn("_range", F.spark_partition_id()).checkpoint()
@@ -322,10 +325,10 @@ def holiday_lift(df: DataFrame, *keys: str) -> DataFrame:
         df.where(flag.isNotNull())
         .groupBy(*keys)
         .agg(
-            sum_cents(VALUE, flag).alias("_hs"),
-            F.count_if(flag).alias("_hn"),
-            sum_cents(VALUE, ~flag).alias("_os"),
-            F.count_if(~flag).alias("_on"),
+            sales_cents(df, flag).alias("_hs"),
+            sales_rows(df, flag).alias("_hn"),
+            sales_cents(df, ~flag).alias("_os"),
+            sales_rows(df, ~flag).alias("_on"),
         )
     )
     hm = mean_from_cents(F.col("_hs"), F.col("_hn"))
@@ -447,7 +450,7 @@ def calendar_rollup(clean: DataFrame) -> DataFrame:
     Weeks are totalled first, so the rollup copies weeks instead of rows.
     """
     d = F.col("week_date")
-    weeks = clean.groupBy("week_date").agg(F.count(F.lit(1)).alias("_n"), sum_cents(VALUE).alias("_s"))
+    weeks = clean.groupBy("week_date").agg(sales_rows(clean).alias("_n"), sales_cents(clean).alias("_s"))
     g = (
         weeks.select(F.year(d).alias("year"), F.quarter(d).alias("quarter"), F.month(d).alias("month"), "_n", "_s")
         .rollup("year", "quarter", "month")

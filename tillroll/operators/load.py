@@ -9,10 +9,10 @@ identical rows kept once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.exprs import is_present
+from tillroll.functions.exprs import is_present, sum_cents
 from tillroll.sources.schemas import FEED_COLUMNS, INDICATORS, WIDE_COLUMNS
 
 
@@ -107,6 +107,52 @@ def build_clean(
     )
 
 
+def wide_totals(feed: DataFrame, stores: DataFrame, features: DataFrame) -> DataFrame:
+    """Number of rows and sum of sales of W for each store, week and holiday flag.
+
+    All feed rows of such a key meet the same store listings and indicator
+    rows.  They are therefore counted and summed first, and the results
+    multiplied by the number of matches, so no feed row takes part in a join.
+    Returns store_id, week_date, is_holiday, ``rows`` and ``cents``.
+    """
+    count = F.count(F.lit(1))
+    keys = ["store_id", "week_date", "is_holiday"]
+    f = drop_missing_sales(feed).groupBy(*keys).agg(count.alias("_rows"), sum_cents("weekly_sales").alias("_cents"))
+    s = stores.groupBy(F.col("store_id").alias("_listed")).agg(count.alias("_listings"))
+    x = features.groupBy(*[F.col(k).alias(f"_{k}") for k in keys]).agg(count.alias("_indicators"))
+    same_week = (
+        (F.col("store_id") == F.col("_store_id"))
+        & (F.col("week_date") == F.col("_week_date"))
+        & F.col("is_holiday").eqNullSafe(F.col("_is_holiday"))
+    )
+    matches = F.coalesce("_listings", F.lit(1)) * F.coalesce("_indicators", F.lit(1))
+    return (
+        f.join(s, F.col("store_id") == F.col("_listed"), "left")
+        .join(x, same_week, "left")
+        .select(*keys, (F.col("_rows") * matches).alias("rows"), (F.col("_cents") * matches).alias("cents"))
+    )
+
+
+def clean_totals(feed: DataFrame, stores: DataFrame, features: DataFrame) -> DataFrame:
+    """What :func:`wide_totals` says of W, for the cleaned table C."""
+    valid = drop_missing_sales(feed.select(*FEED_COLUMNS)).distinct()
+    return wide_totals(valid, stores.distinct(), features.distinct())
+
+
+def sales_cents(df: DataFrame, where: Column | None = None) -> Column:
+    """Sum of sales in cents over rows, or over totals of rows."""
+    if "cents" not in df.columns:
+        return sum_cents("weekly_sales", where)
+    return F.sum("cents" if where is None else F.when(where, F.col("cents")))
+
+
+def sales_rows(df: DataFrame, where: Column | None = None) -> Column:
+    """Number of rows, or of those behind totals of rows."""
+    if "cents" not in df.columns:
+        return F.count(F.lit(1)) if where is None else F.count_if(where)
+    return F.coalesce(F.sum("rows" if where is None else F.when(where, F.col("rows"))), F.lit(0))
+
+
 def dedupe_rows(df: DataFrame) -> DataFrame:
     """Each distinct row once, comparing all columns with NULL equal to NULL."""
     return df.distinct()

@@ -29,6 +29,16 @@ def clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return load.build_clean(*read_inputs(spark, data_dir))
 
 
+def wide_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and sales of W by store, week and holiday flag."""
+    return load.wide_totals(*read_inputs(spark, data_dir))
+
+
+def clean_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and sales of C by store, week and holiday flag."""
+    return load.clean_totals(*read_inputs(spark, data_dir))
+
+
 def feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_feed(spark, input_paths(data_dir)["dept_weekly"])
 
@@ -117,43 +127,43 @@ def clean_store_list(spark, data_dir):
 # --- KPIs and rankings -----------------------------------------------------
 
 def overall_kpis(spark, data_dir):
-    return kpis.overall_kpis(wide(spark, data_dir))
+    return kpis.overall_kpis(wide_totals(spark, data_dir))
 
 
 def total_by_date(spark, data_dir):
-    return kpis.total_by_date(clean(spark, data_dir))
+    return kpis.total_by_date(clean_totals(spark, data_dir))
 
 
 def mean_by_date(spark, data_dir):
-    return kpis.mean_by_date(clean(spark, data_dir))
+    return kpis.mean_by_date(clean_totals(spark, data_dir))
 
 
 def mean_by_date_rounded(spark, data_dir):
-    return kpis.mean_by_date_rounded(wide(spark, data_dir))
+    return kpis.mean_by_date_rounded(wide_totals(spark, data_dir))
 
 
 def total_by_store(spark, data_dir):
-    return kpis.total_by_store(clean(spark, data_dir))
+    return kpis.total_by_store(clean_totals(spark, data_dir))
 
 
 def holiday_mean(spark, data_dir):
-    return kpis.holiday_mean(clean(spark, data_dir))
+    return kpis.holiday_mean(clean_totals(spark, data_dir))
 
 
 def top_stores_by_total(spark, data_dir):
-    return kpis.top_stores_by_total(clean(spark, data_dir))
+    return kpis.top_stores_by_total(clean_totals(spark, data_dir))
 
 
 def bottom_stores_by_total(spark, data_dir):
-    return kpis.bottom_stores_by_total(clean(spark, data_dir))
+    return kpis.bottom_stores_by_total(clean_totals(spark, data_dir))
 
 
 def top_stores_by_scaled_total(spark, data_dir):
-    return kpis.top_stores_by_scaled_total(wide(spark, data_dir))
+    return kpis.top_stores_by_scaled_total(wide_totals(spark, data_dir))
 
 
 def top_stores_by_mean(spark, data_dir):
-    return kpis.top_stores_by_mean(wide(spark, data_dir))
+    return kpis.top_stores_by_mean(wide_totals(spark, data_dir))
 
 
 def total_by_store_type(spark, data_dir):
@@ -173,7 +183,7 @@ def top_depts_per_store(spark, data_dir, k: int = 3):
 
 
 def peak_week_by_store(spark, data_dir):
-    return kpis.peak_week_by_store(clean(spark, data_dir))
+    return kpis.peak_week_by_store(clean_totals(spark, data_dir))
 
 
 def store_summary(spark, data_dir):
@@ -193,11 +203,11 @@ def store_dept_share(spark, data_dir):
 
 
 def store_concentration(spark, data_dir):
-    return kpis.store_concentration(clean(spark, data_dir))
+    return kpis.store_concentration(clean_totals(spark, data_dir))
 
 
 def holiday_lift_by_store(spark, data_dir):
-    return kpis.holiday_lift_by_store(clean(spark, data_dir))
+    return kpis.holiday_lift_by_store(clean_totals(spark, data_dir))
 
 
 def dept_markdown_lift(spark, data_dir):
@@ -222,7 +232,7 @@ def markdown_presence_effect(spark, data_dir):
 
 
 def calendar_rollup(spark, data_dir):
-    return kpis.calendar_rollup(clean(spark, data_dir))
+    return kpis.calendar_rollup(clean_totals(spark, data_dir))
 
 
 def indicator_weekly_means(spark, data_dir):
@@ -233,11 +243,11 @@ def indicator_weekly_means(spark, data_dir):
 # --- time series -----------------------------------------------------------
 
 def previous_period_mean(spark, data_dir):
-    return timeseries.previous_period_mean(wide(spark, data_dir))
+    return timeseries.previous_period_mean(wide_totals(spark, data_dir))
 
 
 def week_over_week(spark, data_dir):
-    return timeseries.week_over_week(wide(spark, data_dir))
+    return timeseries.week_over_week(wide_totals(spark, data_dir))
 
 
 def rolling_mean(spark, data_dir):
@@ -253,19 +263,19 @@ def rolling_cv(spark, data_dir):
 
 
 def store_week_over_week(spark, data_dir):
-    return timeseries.store_week_over_week(clean(spark, data_dir))
+    return timeseries.store_week_over_week(clean_totals(spark, data_dir))
 
 
 def store_rolling_mean(spark, data_dir):
-    return timeseries.store_rolling_mean(clean(spark, data_dir))
+    return timeseries.store_rolling_mean(clean_totals(spark, data_dir))
 
 
 def year_over_year_weekly(spark, data_dir):
-    return timeseries.year_over_year_weekly(clean(spark, data_dir))
+    return timeseries.year_over_year_weekly(clean_totals(spark, data_dir))
 
 
 def seasonal_profile(spark, data_dir):
-    return timeseries.seasonal_profile(clean(spark, data_dir))
+    return timeseries.seasonal_profile(clean_totals(spark, data_dir))
 
 
 # --- volatility and distribution -------------------------------------------
