@@ -383,7 +383,7 @@ def markdown_lagged_effect(clean: DataFrame, features: DataFrame, max_lag: int =
     forward to the ``max_lag`` weeks it precedes and joined to the weekly
     totals on (store, week).
     """
-    totals = clean.groupBy("store_id", "week_date").agg(sum_cents(VALUE).alias("_c"))
+    totals = clean.groupBy("store_id", "week_date").agg(sales_cents(clean).alias("_c"))
     flags = features.groupBy("store_id", "week_date").agg(
         *[F.bool_or(is_present(m)).alias(m) for m in MARKDOWNS]
     )

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.functions.exprs import cents, is_present, mean_from_cents
-from tillroll.operators.load import WIDE_CTE, drop_missing_sales
+from tillroll.operators.load import WIDE_CTE, drop_missing_sales, sales_rows
 from tillroll.operators.quantiles import quantiles_of_counts, value_counts
 
 VALUE = "weekly_sales"
@@ -30,7 +30,7 @@ def _unpivot_row(row: DataFrame, entries: list[tuple[str, ...]]) -> DataFrame:
 
 def loaded_row_count(wide: DataFrame) -> DataFrame:
     """One row: the number of rows of the table."""
-    return wide.agg(F.count(F.lit(1)).alias("row_count"))
+    return wide.agg(sales_rows(wide).alias("row_count"))
 
 
 def column_profile(wide: DataFrame) -> DataFrame:

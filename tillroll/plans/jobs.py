@@ -74,7 +74,7 @@ def fill_markdowns(spark, data_dir, fill_value: float = 0.0):
 # --- profiling -------------------------------------------------------------
 
 def loaded_row_count(spark, data_dir):
-    return profiling.loaded_row_count(wide(spark, data_dir))
+    return profiling.loaded_row_count(wide_totals(spark, data_dir))
 
 
 def column_profile(spark, data_dir):
@@ -224,7 +224,7 @@ def store_format_holiday_lift(spark, data_dir):
 
 def markdown_lagged_effect(spark, data_dir, max_lag: int = 4):
     f, s, x = inputs(spark, data_dir)
-    return kpis.markdown_lagged_effect(load.build_clean(f, s, x), x, max_lag)
+    return kpis.markdown_lagged_effect(load.clean_totals(f, s, x), x, max_lag)
 
 
 def markdown_presence_effect(spark, data_dir):
@@ -251,15 +251,15 @@ def week_over_week(spark, data_dir):
 
 
 def rolling_mean(spark, data_dir):
-    return timeseries.rolling_mean(clean(spark, data_dir))
+    return timeseries.rolling_mean(clean_totals(spark, data_dir))
 
 
 def rolling_std(spark, data_dir):
-    return timeseries.rolling_std(clean(spark, data_dir))
+    return timeseries.rolling_std(clean_totals(spark, data_dir))
 
 
 def rolling_cv(spark, data_dir):
-    return timeseries.rolling_cv(clean(spark, data_dir))
+    return timeseries.rolling_cv(clean_totals(spark, data_dir))
 
 
 def store_week_over_week(spark, data_dir):
