@@ -86,6 +86,14 @@ def test_licenses(docs):
     assert (got[3]["n_words"], got[3]["first_word"], got[3]["labels"]) == (0, None, "")
 
 
+def test_licence_phrase_cut_off_by_the_start_of_a_text(spark):
+    # "mit" and "license" are the rarest words of "under the mit license" here.
+    texts = ["The MIT License", "MIT License", "Under the bridge", "Go under the tree", "It is under the MIT License"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["doc_id"]: r["labels"] for r in license_scan.scan_licenses(docs).collect()}
+    assert got == {0: "", 1: "", 2: "", 3: "", 4: "mit"}
+
+
 def test_urls(spark):
     urls = ["http://a.example.com/en/1", "http://www.example.com/en/1?x", "http://notexample.com/en/", "HTTP://X.NET/es/", "http://x.net/de/", "x.net/es/", None, "http://com"]
     pages = spark.createDataFrame([(i, u, "clash") for i, u in enumerate(urls)], "page_id long, url string, rule string")

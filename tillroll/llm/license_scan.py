@@ -120,12 +120,14 @@ def scan_licenses(
     labels = strings([n.label for n in templates])
 
     words = F.col("words")
-    proposed = F.flatten(
+    anywhere = F.flatten(
         F.transform(
             F.filter(F.transform(words, lambda w, i: F.struct(w.alias("w"), i.alias("i"))), lambda x: F.array_contains(rare_words, x["w"])),
             lambda x: F.transform(F.element_at(index, x["w"]), lambda p: F.struct(p["t"].alias("t"), (x["i"] - p["offset"]).alias("start"))),
         )
     )
+    # A key phrase that would begin before the text cannot be in it.
+    proposed = F.filter(anywhere, lambda x: x["start"] + F.get(offsets, x["t"]) >= 0)
     # Sorted proposals: a place that all indexed words of the notice agree on fills a run of that length.
     places = F.filter(
         F.col("proposed"),
