@@ -94,6 +94,24 @@ def test_licence_phrase_cut_off_by_the_start_of_a_text(spark):
     assert got == {0: "", 1: "", 2: "", 3: "", 4: "mit"}
 
 
+def test_gpl_headers_of_source_files(spark):
+    header = """ * This program is free software: you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation, either version 3 of the License, or
+ * (at your option) any later version."""
+    texts = [
+        header,
+        header.replace("version 3", "version 2"),
+        header.replace("either version 3", "version 2"),
+        "modify it under the terms of version 2 of the GNU General Public License",
+        header.replace("General", "Lesser General"),
+        "The GNU General Public License as published by the Free Software Foundation has several versions",
+    ]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["doc_id"]: r["labels"] for r in license_scan.scan_licenses(docs).collect()}
+    assert got == {0: "gpl-3", 1: "gpl-2", 2: "gpl-2", 3: "gpl-2", 4: "lgpl", 5: ""}
+
+
 def test_urls(spark):
     urls = ["http://a.example.com/en/1", "http://www.example.com/en/1?x", "http://notexample.com/en/", "HTTP://X.NET/es/", "http://x.net/de/", "x.net/es/", None, "http://com"]
     pages = spark.createDataFrame([(i, u, "clash") for i, u in enumerate(urls)], "page_id long, url string, rule string")

@@ -56,6 +56,16 @@ NOTICES = [
     Notice("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software", "granted free of charge to any person obtaining a copy"),
     Notice("gpl-3", "licensed under the gnu general public license version 3", "gnu general public license version 3"),
     Notice("gpl-2", "licensed under the gnu general public license version 2", "gnu general public license version 2"),
+    *[
+        Notice(f"gpl-{v}", f"under the terms of {wording}", wording)
+        for v in (3, 2)
+        for wording in (
+            # The usual header of a source file, with and without "any later version", and its shorter form.
+            f"the gnu general public license as published by the free software foundation either version {v}",
+            f"the gnu general public license as published by the free software foundation version {v}",
+            f"version {v} of the gnu general public license",
+        )
+    ],
     Notice("lgpl", "under the terms of the gnu lesser general public license", "gnu lesser general public license"),
     Notice("agpl-3", "under the terms of the gnu affero general public license", "gnu affero general public license"),
     Notice("bsd", "redistribution and use in source and binary forms with or without modification are permitted", "redistribution and use in source and binary forms"),
