@@ -148,6 +148,17 @@ def test_scores_of_texts(docs):
     assert np.allclose((10 ** model.log10.reshape(-1, 256).astype(float)).sum(axis=1), 1, atol=1e-4)
 
 
+def test_rare_contexts_count_in_full(spark, monkeypatch):
+    texts = [PROSE] * 40 + ["Room 169 is free", "Été 1691 à Paris", "room 19 and 61", None, "x169"]
+    docs = spark.createDataFrame([(i, t, i < 42) for i, t in enumerate(texts)], "doc_id long, text string, trained boolean")
+    raw = [(t or "").encode() for t in texts]
+    model = lm_scoring.ByteModel.fit(*lm_scoring.context_counts(raw[:42]), total=0)
+    for parts in (1 << 15, 200, 8):
+        monkeypatch.setattr(lm_scoring, "MODEL_PARTS", parts)
+        got = {r["doc_id"]: r["score"] for r in lm_scoring.score_texts(docs).collect()}
+        assert [got[i] for i in range(len(texts))] == pytest.approx(model.score(raw).tolist(), rel=1e-5)
+
+
 def test_leaks_with_other_numbers_and_names(spark):
     question = "A train leaves the old station at 40 km and Peter waits 12 minutes before he sells every ticket"
     changed = question.replace("40", "75").replace("12", "9").replace("Peter", "Maria")
