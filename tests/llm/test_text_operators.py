@@ -130,6 +130,13 @@ def test_quality_counts(spark):
     assert quality_rules.keep_good(docs).count() == 0
 
 
+def test_outliers_of_small_sources_and_languages(spark):
+    odd = " ".join(f"{w}##" for w in PROSE.split())
+    rows = [(i, PROSE, "en", f"s{i}") for i in range(40)] + [(40, odd, "en", "s40"), (41, odd, "fr", None), (42, PROSE, None, "s42")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    assert {r["doc_id"] for r in quality_rules.keep_good(docs).collect()} == {*range(40), 42}
+
+
 def test_languages_held_out():
     rng = np.random.default_rng(0)
     words = {"a": ["the", "with", "and", "thing"], "b": ["que", "los", "niño", "para"]}

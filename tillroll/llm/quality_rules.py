@@ -5,7 +5,8 @@ language and source a minimum covariance determinant (MCD) estimate gives the
 centre and spread of the bulk of its documents: start from medians, keep the
 three quarters of the documents nearest to the centre, estimate mean and
 covariance from them, and repeat.  A document is rejected when its Mahalanobis
-distance from its group's bulk is beyond a chi-square quantile.
+distance from its group's bulk is beyond a chi-square quantile.  Groups too small
+for an estimate are judged by that of their language, or of the whole corpus.
 
 Only sums, counts and mergeable quantile sketches are exchanged between tasks,
 so a source that holds a third of the corpus is no hot spot.
@@ -181,9 +182,30 @@ def fit_bulk(stats: DataFrame, keep: float = 0.75, steps: int = 3) -> DataFrame:
     return estimates
 
 
+def fit_groups(stats: DataFrame, least_members: int) -> DataFrame:
+    """The estimate that each language and source is judged by, one row a group.
+
+    Groups under ``least_members`` documents have the estimate of their language.
+    Where that is small too, they have the estimate of the whole corpus, but word
+    lengths are still compared within the language.
+    """
+    own = fit_bulk(stats)
+    is_small = F.col("members") < least_members
+    if own.where(is_small).isEmpty():
+        return own
+    nothing = {c: F.lit(None).cast(stats.schema[c].dataType) for c in GROUP}
+    languages = fit_bulk(stats.withColumn("source", nothing["source"])).drop("source")
+    corpus = fit_bulk(stats.withColumns(nothing)).drop(*GROUP, "length")
+    languages = languages.where(~is_small).unionByName(languages.where(is_small).select("lang", "length").crossJoin(corpus))
+    small = own.where(is_small).select(*GROUP).join(
+        languages.withColumnRenamed("lang", "e_lang"), F.col("lang").eqNullSafe(F.col("e_lang"))
+    )
+    return stored(own.where(~is_small).unionByName(small.drop("e_lang")), "quality-bulk")
+
+
 def judge_counts(numbers: DataFrame, confidence: float = 0.999999, least_members: int = 30) -> DataFrame:
     """Add distance, base_failed and kept to counts that carry lang and source."""
-    return _judged(numbers, fit_bulk(numbers), confidence, least_members)
+    return _judged(numbers, fit_groups(numbers, least_members), confidence, least_members)
 
 
 def keep_good(docs: DataFrame, confidence: float = 0.999999, least_members: int = 30) -> DataFrame:
@@ -191,12 +213,13 @@ def keep_good(docs: DataFrame, confidence: float = 0.999999, least_members: int
 
     ``docs`` has text, lang and source; further columns pass through whatever
     their names.  NULL languages and sources form groups of their own.  A group
-    with fewer than ``least_members`` documents is too small for an estimate:
-    only the plain thresholds apply there.  Equal documents get equal verdicts;
+    with fewer than ``least_members`` documents is judged by its language, and by
+    the whole corpus if that is small too.  Only if the whole corpus is smaller,
+    no document can be an outlier.  Equal documents of a group get equal verdicts;
     an empty table gives an empty result.
     """
     stats = text_statistics(docs).select("*", *[f"row.{c}" for c in GROUP])
-    bulk = fit_bulk(stored(stats.drop("row"), "quality-statistics"))
+    bulk = fit_groups(stored(stats.drop("row"), "quality-statistics"), least_members)
     return _judged(stats, bulk, confidence, least_members).where("kept").select("row.*")
 
 
