@@ -120,12 +120,14 @@ class PieceEncoder:
 
     BEHIND = "".join(c for c in string.punctuation if c != "'")
 
-    def __init__(self, tokenizer: str):
+    def __init__(self, tokenizer: str, special_as_text: bool = False):
         self.tokenizer = Tokenizer.from_str(tokenizer)
+        self.tokenizer.encode_special_tokens = special_as_text
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.model = self.tokenizer.model
-        self.letter = "H" if _width(self.tokenizer.get_vocab_size()) == "<u2" else "I"
+        self.dtype = np.dtype(_width(self.tokenizer.get_vocab_size()))
+        self.width, self.letter = self.dtype.itemsize, self.dtype.char
         self.characters = dict(enumerate(byte_characters()))
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.space = self.characters[ord(" ")]
@@ -134,6 +136,9 @@ class PieceEncoder:
     def _packed(self, ids: list[int]) -> bytes:
         return struct.pack(f"<{len(ids)}{self.letter}", *ids)
 
+    def unpack(self, ids: bytes) -> np.ndarray:
+        return np.frombuffer(ids, self.dtype)
+
     def unit(self, text: str) -> bytes:
         found = self.units.get(text)
         if found is None:
