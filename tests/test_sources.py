@@ -4,6 +4,7 @@ import datetime as dt
 
 import pytest
 
+from tillroll.plans import loading
 from tillroll.sources.csv_feed import read_csv_feed
 from tillroll.sources.tables import SchemaMismatch, read_feed
 
@@ -38,6 +39,17 @@ def test_csv_tokens_and_types(spark, scratch):
     assert rows[3][3] == -12.5
 
 
+def test_csv_exports_load_into_the_wide_table(spark, scratch):
+    # made-up exports: five ways to say that a value is missing, CR-only lines, text with spaces and quotes
+    write(f"{scratch}/feed.csv", HEADER + "1,2,2020-01-03,12.5,NULL,2020-01-04 10:00:00.000000\n2,1,2020-01-03,NaN,true,N/A\n")
+    write(f"{scratch}/stores.csv", 'store_id,store_type,store_size\r1," b, ""x""",NA\r1,NULL,5\r')
+    indicators = "store_id,week_date,fuel_price,markdown1,markdown2,markdown3,markdown4,markdown5,cpi,unemployment,is_holiday\n"
+    write(f"{scratch}/features.csv", indicators + '1,2020-01-03,2.5,,"NA",NaN,N/A,NULL,210.25,6,\n')
+    wide = loading.csv_wide_load(spark, *(f"{scratch}/{n}.csv" for n in ("feed", "stores", "features")), f"{scratch}/wide")
+    rows = {(r["weekly_sales"], r["store_type"], r["store_size"], r["fuel_price"], r["markdown2"], r["cpi"]) for r in wide.collect()}
+    assert rows == {(12.5, ' b, "x"', None, 2.5, None, 210.25), (12.5, None, 5, 2.5, None, 210.25)}
+
+
 def test_csv_malformed_date_fails(spark, scratch):
     write(f"{scratch}/b.csv", HEADER + "1,2,2020-13-45,1.0,false,2020-01-04 10:00:00.000000\n")
     with pytest.raises(Exception):

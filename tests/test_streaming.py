@@ -8,7 +8,7 @@ from tests.fixtures import STORES, FEATURES
 from tillroll.operators import history, load
 from tillroll.sources.current_table import read_current
 from tillroll.sources.schemas import FEATURE_SCHEMA, FEED_SCHEMA, STORE_SCHEMA
-from tillroll.streaming import feed_stream
+from tillroll.streaming import alerts, feed_stream
 
 
 def t(d, h):
@@ -67,3 +67,24 @@ def test_weekly_totals_stream_with_restart(spark, scratch):
     feed_stream.stream_weekly_totals(spark, f"{src}/dept_weekly*.parquet", out, ckpt, 1)
     got = {r["week_date"].day: (r["rows"], r["total"]) for r in spark.read.parquet(out).collect()}
     assert got == {3: (3, 270.0), 10: (2, 400.0), 17: (1, 60.0)}
+
+
+def test_alerts_stream_with_restart(spark, scratch):
+    # made-up series: steady sales, one jump delivered twice and restated at the same moment, one late week
+    day = lambda n: dt.datetime(2020, 1, 1) + dt.timedelta(days=n)
+    row = lambda n, sales: (1, 1, day(7 * n).date(), sales, False, day(7 * n + 2))
+    rows = [row(n, 100.0 + n % 3) for n in range(20)] + [row(20, 500.0), row(20, 500.0), row(20, 101.0), row(21, None)]
+    rows += [(1, 1, day(3).date(), -50.0, False, day(160))] + [(2, 1, day(7 * n).date(), 5.0 + (n == 15), False, day(7 * n)) for n in range(16)]
+    found = []
+    for name, size in (("whole", len(rows)), ("split", 7)):
+        src, sink, ckpt = (f"{scratch}/{name}-{part}" for part in ("src", "alerts", "ckpt"))
+        batches = [rows[i : i + size] for i in range(0, len(rows), size)]
+        for first in (0, 3):
+            if batches[first:]:
+                write_arrivals(spark, src, batches[first : first + 3 if not first else None], first)
+                alerts.stream_sales_alerts(spark, f"{src}/dept_weekly*.parquet", sink, ckpt, max_files_per_trigger=1)
+        found.append(sorted_rows(spark.read.parquet(sink)))
+    assert found[0] == found[1]
+    # The odd value of store 2 follows equal values, which give no scale to judge it by.
+    assert [(r[0], r[3], r[5]) for r in found[0]] == [(1, 500.0, 20)]
+    assert abs(found[0][0][6] - 100.95) < 1e-9

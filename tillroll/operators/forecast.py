@@ -13,9 +13,9 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.exprs import is_present, money_from_cents, safe_divide, sum_cents
+from tillroll.functions.exprs import is_present, money_from_cents, safe_divide
 from tillroll.functions.sql_text import CENTS
-from tillroll.operators.load import WIDE_CTE
+from tillroll.operators.load import WIDE_CTE, sales_cents
 
 VALUE = "weekly_sales"
 EPOCH = "2019-01-04"  # first sales week; elapsed weeks are counted from it
@@ -31,11 +31,18 @@ def week_totals(clean: DataFrame, *keys: str) -> DataFrame:
     """One row per (keys, week): exact total y and elapsed weeks x."""
     return (
         clean.groupBy(*keys, "week_date")
-        .agg(money_from_cents(sum_cents(VALUE)).alias("y"))
+        .agg(money_from_cents(sales_cents(clean)).alias("y"))
         .withColumn("x", elapsed_weeks())
     )
 
 
+def weeks_ahead(series: DataFrame, weekly: DataFrame, horizon: int) -> DataFrame:
+    """Each row of ``series`` once for every week_date up to ``horizon`` weeks after the latest one of ``weekly``."""
+    last = weekly.agg(F.max("week_date")).scalar()
+    steps = series.withColumn("_ahead", F.explode(F.sequence(F.lit(7), F.lit(7 * horizon), F.lit(7))))
+    return steps.withColumn("week_date", F.date_add(last, F.col("_ahead"))).drop("_ahead")
+
+
 def store_week_totals(clean: DataFrame) -> DataFrame:
     """One row per (store, week): exact total y and elapsed weeks x."""
     return week_totals(clean, "store_id")
@@ -145,7 +152,7 @@ def indicator_lagged_correlation(
     """
     indicators = indicators or INDICATOR_TERMS
     totals = clean.groupBy("store_id", "week_date").agg(
-        money_from_cents(sum_cents(VALUE)).alias("_y")
+        money_from_cents(sales_cents(clean)).alias("_y")
     )
     ind = features.groupBy("store_id", "week_date").agg(
         *[F.avg(F.when(is_present(c), F.col(c))).alias(c) for c in indicators]
@@ -298,7 +305,7 @@ def exp_smoothing_forecast(clean: DataFrame, alpha: float = 0.3) -> DataFrame:
 
 def seasonal_naive_forecast(clean: DataFrame, horizon: int = 13, season_days: int = 364) -> DataFrame:
     """Each store's total for the ``horizon`` weeks after the data, from a year earlier."""
-    totals = clean.groupBy("store_id", "week_date").agg(sum_cents(VALUE).alias("_c"))
+    totals = clean.groupBy("store_id", "week_date").agg(sales_cents(clean).alias("_c"))
     last = totals.agg(F.max("week_date")).scalar()
     stores = totals.select("store_id").distinct()
     ahead = stores.withColumn("h", F.explode(F.sequence(F.lit(1), F.lit(horizon)))).select(

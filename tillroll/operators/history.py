@@ -71,16 +71,42 @@ def upsert_weekly_sales(feed: DataFrame) -> DataFrame:
     return current_rows(latest_versions(feed))
 
 
+def _moment(time: str | dt.datetime | Column) -> Column:
+    """A timestamp; text without an offset is read as UTC, whatever the session's time zone."""
+    if isinstance(time, str):
+        time = dt.datetime.fromisoformat(time)
+        time = time if time.tzinfo else time.replace(tzinfo=dt.timezone.utc)
+    return time if isinstance(time, Column) else F.lit(time).cast("timestamp")
+
+
 def sales_as_of(feed: DataFrame, as_of) -> DataFrame:
-    """The current table as it stood at ``as_of``: only rows delivered by then.
+    """The current table as it stood at ``as_of``: only rows delivered by then."""
+    return upsert_weekly_sales(feed.where(F.col("loaded_at") <= _moment(as_of)))
+
 
-    Text without an offset is read as UTC, whatever the session's time zone.
+def sales_changes_between(feed: DataFrame, from_time, to_time) -> DataFrame:
+    """What turns the current table of ``from_time`` into that of ``to_time``.
+
+    One row per key that was inserted, deleted or delivered again in between,
+    with the figure before and the row after.  Both states come from the same
+    aggregation over the feed, so neither table is built or joined.
     """
-    if isinstance(as_of, str):
-        as_of = dt.datetime.fromisoformat(as_of)
-        as_of = as_of if as_of.tzinfo else as_of.replace(tzinfo=dt.timezone.utc)
-    ts = as_of if isinstance(as_of, Column) else F.lit(as_of).cast("timestamp")
-    return upsert_weekly_sales(feed.where(F.col("loaded_at") <= ts))
+    start, end = _moment(from_time), _moment(to_time)
+    versions = feed.where(F.col("loaded_at") <= end).groupBy(*KEY).agg(
+        F.max(F.when(F.col("loaded_at") <= start, version_order())).alias("old"), F.max(version_order()).alias("new")
+    )
+    had, has = F.coalesce(F.col("old.p") == 1, F.lit(False)), F.col("new.p") == 1
+    change = (
+        F.when(had & ~has, F.lit("delete"))
+        .when(~had & has, F.lit("insert"))
+        .when(had & (F.col("new.t") > F.col("old.t")), F.lit("update"))
+    )
+    return versions.withColumn("change", change).where("change IS NOT NULL").select(
+        *KEY,
+        "change",
+        F.when(had, F.col(f"old._{VALUE}")).alias("old_sales"),
+        *[F.when(has, F.col(f"new._{c}")).alias(c) for c in (VALUE, "is_holiday", "loaded_at")],
+    )
 
 
 def restated_keys(feed: DataFrame) -> DataFrame:
@@ -180,6 +206,17 @@ UPSERT_WEEKLY_SALES_SQL = f"SELECT * FROM ({_LATEST.format(where='')}) WHERE {_P
 
 SALES_AS_OF_SQL = f"""SELECT * FROM ({_LATEST.format(where="WHERE loaded_at <= TIMESTAMPTZ '2023-07-01 00:00:00+00'")}) WHERE {_PRES}"""
 
+_STATE = f"SELECT * FROM ({_LATEST}) WHERE {_PRES}"
+SALES_CHANGES_BETWEEN_SQL = f"""
+WITH a AS ({_STATE.format(where="WHERE loaded_at <= TIMESTAMPTZ '2023-01-01 00:00:00+00'")}),
+b AS ({_STATE.format(where="WHERE loaded_at <= TIMESTAMPTZ '2024-01-01 00:00:00+00'")})
+SELECT store_id, dept_id, week_date,
+       CASE WHEN a.loaded_at IS NULL THEN 'insert' WHEN b.loaded_at IS NULL THEN 'delete' ELSE 'update' END AS change,
+       a.weekly_sales AS old_sales, b.weekly_sales, b.is_holiday, b.loaded_at
+FROM a FULL JOIN b USING (store_id, dept_id, week_date)
+WHERE a.loaded_at IS NULL OR b.loaded_at IS NULL OR b.loaded_at > a.loaded_at
+"""
+
 RESTATED_KEYS_SQL = """
 SELECT store_id, dept_id, week_date, count(DISTINCT (weekly_sales, is_holiday, loaded_at)) AS versions,
        min(loaded_at) AS first_loaded_at, max(loaded_at) AS last_loaded_at

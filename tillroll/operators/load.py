@@ -107,17 +107,17 @@ def build_clean(
     )
 
 
-def wide_totals(feed: DataFrame, stores: DataFrame, features: DataFrame) -> DataFrame:
-    """Number of rows and sum of sales of W for each store, week and holiday flag.
+def wide_totals(feed: DataFrame, stores: DataFrame, features: DataFrame, *by: str) -> DataFrame:
+    """Number of rows and sum of sales of W for each store, week, holiday flag and feed column in ``by``.
 
     All feed rows of such a key meet the same store listings and indicator
     rows.  They are therefore counted and summed first, and the results
     multiplied by the number of matches, so no feed row takes part in a join.
-    Returns store_id, week_date, is_holiday, ``rows`` and ``cents``.
+    Returns store_id, week_date, is_holiday, ``by``, ``rows`` and ``cents``.
     """
     count = F.count(F.lit(1))
     keys = ["store_id", "week_date", "is_holiday"]
-    f = drop_missing_sales(feed).groupBy(*keys).agg(count.alias("_rows"), sum_cents("weekly_sales").alias("_cents"))
+    f = drop_missing_sales(feed).groupBy(*keys, *by).agg(count.alias("_rows"), sum_cents("weekly_sales").alias("_cents"))
     s = stores.groupBy(F.col("store_id").alias("_listed")).agg(count.alias("_listings"))
     x = features.groupBy(*[F.col(k).alias(f"_{k}") for k in keys]).agg(count.alias("_indicators"))
     same_week = (
@@ -129,14 +129,14 @@ def wide_totals(feed: DataFrame, stores: DataFrame, features: DataFrame) -> Data
     return (
         f.join(s, F.col("store_id") == F.col("_listed"), "left")
         .join(x, same_week, "left")
-        .select(*keys, (F.col("_rows") * matches).alias("rows"), (F.col("_cents") * matches).alias("cents"))
+        .select(*keys, *by, (F.col("_rows") * matches).alias("rows"), (F.col("_cents") * matches).alias("cents"))
     )
 
 
-def clean_totals(feed: DataFrame, stores: DataFrame, features: DataFrame) -> DataFrame:
+def clean_totals(feed: DataFrame, stores: DataFrame, features: DataFrame, *by: str) -> DataFrame:
     """What :func:`wide_totals` says of W, for the cleaned table C."""
     valid = drop_missing_sales(feed.select(*FEED_COLUMNS)).distinct()
-    return wide_totals(valid, stores.distinct(), features.distinct())
+    return wide_totals(valid, stores.distinct(), features.distinct(), *by)
 
 
 def sales_cents(df: DataFrame, where: Column | None = None) -> Column:

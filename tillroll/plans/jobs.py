@@ -11,8 +11,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import dispersion, forecast, history, kpis, load, profiling, quality, timeseries
-from tillroll.sources.tables import read_feed, read_inputs, input_paths, typed_feed
+from tillroll.operators import (
+    dispersion,
+    drivers,
+    forecast,
+    history,
+    kpis,
+    load,
+    patterns,
+    profiling,
+    quality,
+    selection,
+    timeseries,
+)
+from tillroll.sources.tables import input_paths, read_feed, read_inputs, typed_feed, write_table
+from tillroll.workspace import run_dir
 
 
 def inputs(spark: SparkSession, data_dir: str):
@@ -39,6 +52,11 @@ def clean_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return load.clean_totals(*read_inputs(spark, data_dir))
 
 
+def dept_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and sales of C by store, department, week and holiday flag."""
+    return load.clean_totals(*read_inputs(spark, data_dir), "dept_id")
+
+
 def feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_feed(spark, input_paths(data_dir)["dept_weekly"])
 
@@ -331,20 +349,20 @@ def economic_sensitivity(spark, data_dir):
 
 
 def store_trend_forecast(spark, data_dir, horizon: int = 13):
-    return forecast.store_trend_forecast(clean(spark, data_dir), horizon)
+    return forecast.store_trend_forecast(clean_totals(spark, data_dir), horizon)
 
 
 def dept_trend_forecast(spark, data_dir, horizon: int = 13):
-    return forecast.dept_trend_forecast(clean(spark, data_dir), horizon)
+    return forecast.dept_trend_forecast(dept_totals(spark, data_dir), horizon)
 
 
 def indicator_lagged_correlation(spark, data_dir, max_lag: int = 8):
     f, s, x = inputs(spark, data_dir)
-    return forecast.indicator_lagged_correlation(load.build_clean(f, s, x), x, max_lag)
+    return forecast.indicator_lagged_correlation(load.clean_totals(f, s, x), x, max_lag)
 
 
 def forecast_holdout_error(spark, data_dir, cutoff: str = "2023-10-06"):
-    return forecast.forecast_holdout_error(clean(spark, data_dir), cutoff)
+    return forecast.forecast_holdout_error(clean_totals(spark, data_dir), cutoff)
 
 
 def covariate_sales_model(spark, data_dir, cutoff: str = "2023-01-06"):
@@ -352,11 +370,43 @@ def covariate_sales_model(spark, data_dir, cutoff: str = "2023-01-06"):
 
 
 def exp_smoothing_forecast(spark, data_dir, alpha: float = 0.3):
-    return forecast.exp_smoothing_forecast(clean(spark, data_dir), alpha)
+    return forecast.exp_smoothing_forecast(clean_totals(spark, data_dir), alpha)
 
 
 def seasonal_naive_forecast(spark, data_dir, horizon: int = 13):
-    return forecast.seasonal_naive_forecast(clean(spark, data_dir), horizon)
+    return forecast.seasonal_naive_forecast(clean_totals(spark, data_dir), horizon)
+
+
+def store_forecast_selection(spark, data_dir, cutoff: str = selection.CUTOFF):
+    return selection.store_forecast_selection(clean_totals(spark, data_dir), cutoff)
+
+
+def reconciled_dept_forecast(spark, data_dir, cutoff: str = selection.CUTOFF):
+    return selection.reconciled_dept_forecast(dept_totals(spark, data_dir), cutoff)
+
+
+def indicator_store_forecast(spark, data_dir):
+    f, s, x = inputs(spark, data_dir)
+    return drivers.indicator_store_forecast(load.clean_totals(f, s, x), x)
+
+
+def store_revenue_drivers(spark, data_dir):
+    return drivers.store_revenue_drivers(clean(spark, data_dir))
+
+
+def store_demand_breaks(spark, data_dir, min_weeks: int = 13):
+    return patterns.store_demand_breaks(clean_totals(spark, data_dir), min_weeks)
+
+
+def store_sales_decomposition(spark, data_dir):
+    return patterns.store_sales_decomposition(clean_totals(spark, data_dir))
+
+
+def store_sales_groups(spark, data_dir, k: int = 4, profiles_path: str | None = None):
+    """Group the stores; the groups' mean profiles are stored at ``profiles_path``."""
+    stores, profiles = patterns.store_sales_groups(clean_totals(spark, data_dir), k)
+    write_table(profiles, profiles_path or run_dir(spark, "sales-group-profiles"))
+    return stores
 
 
 # --- feed history ----------------------------------------------------------
@@ -368,6 +418,12 @@ def sales_as_of(spark, data_dir, as_of: str = DEFAULT_AS_OF):
     return history.sales_as_of(feed(spark, data_dir), as_of)
 
 
+def sales_changes_between(
+    spark, data_dir, from_time: str = "2023-01-01 00:00:00+00:00", to_time: str = "2024-01-01 00:00:00+00:00"
+):
+    return history.sales_changes_between(feed(spark, data_dir), from_time, to_time)
+
+
 def restated_keys(spark, data_dir):
     return history.restated_keys(feed(spark, data_dir))
 

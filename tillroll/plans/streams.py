@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.sources.current_table import read_current
 from tillroll.sources.tables import feed_arrivals, read_inputs, read_table
-from tillroll.streaming import feed_stream
+from tillroll.streaming import alerts, feed_stream
 from tillroll.workspace import run_dir
 
 
@@ -40,3 +40,16 @@ def stream_upsert_weekly_sales(spark: SparkSession, data_dir: str, out_dir: str
         spark, feed_arrivals(data_dir), f"{out}/current", f"{out}/checkpoint"
     )
     return read_current(spark, f"{out}/current")
+
+
+def stream_sales_alerts(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, min_rows: int = 13, threshold: float = 3.0
+) -> DataFrame:
+    """Stream the feed past its series' running statistics and return all alerts so far.
+
+    With the ``out_dir`` of an earlier run, only new feed files are read and
+    their alerts are added.
+    """
+    out = out_dir or run_dir(spark, "stream_sales_alerts")
+    alerts.stream_sales_alerts(spark, feed_arrivals(data_dir), f"{out}/table", f"{out}/checkpoint", min_rows, threshold)
+    return spark.read.schema(alerts.ALERTS).parquet(f"{out}/table")
