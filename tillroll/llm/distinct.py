@@ -54,7 +54,7 @@ class DistinctPieces:
     Pieces are forgotten when they would take more than about ``room`` bytes.
     """
 
-    def __init__(self, *encoders: Callable[[list[str]], Encoded], room: int = 1 << 26):
+    def __init__(self, *encoders: Callable[[list[str]], Encoded], room: int = 1 << 27):
         self.encoders, self.room = encoders, room
         self._forget()
 

@@ -22,13 +22,14 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tillroll.llm.bpe import byte_characters, read_tokenizer
 from tillroll.llm.corpus import in_slices, read_corpus, stored
-from tillroll.llm.pieces import PieceCache
+from tillroll.llm.distinct import DistinctPieces, Encoded, pieces_of
 from tillroll.workspace import run_dir
 
 LONGEST = 18
@@ -163,12 +164,34 @@ class PieceEncoder:
         return self._packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
 
 
+#: Stands before each text, so that its first piece is told from one behind a space.
+START = "\x00"
+
+
+class TextEncoder:
+    """Token ids of whole batches of texts; every distinct piece is encoded once."""
+
+    def __init__(self, tokenizer: str):
+        self.encoder = PieceEncoder(tokenizer)
+        # A text with the mark behind a space is encoded whole, since its pieces could be mistaken.
+        self.whole = [*self.encoder.special, " " + START]
+        self.pieces = DistinctPieces(self._encode)
+
+    def _encode(self, pieces: list[str]) -> Encoded:
+        found = [self.encoder(p[1:] if p.startswith(START) else " " + p) for p in pieces]
+        return self.encoder.unpack(b"".join(found)), np.array(list(map(len, found))) // self.encoder.width
+
+    def __call__(self, texts: pa.Array) -> Encoded:
+        """Ids of all texts one after another, and how many each one has; none for NULL."""
+        marked = pc.binary_join_element_wise(START, pc.fill_null(texts, ""), "")
+        pieces, counts = pieces_of(marked, self.whole)
+        return self.pieces.texts(self.pieces.rows(pieces), counts)
+
+
 @lru_cache(maxsize=2)
-def _pieces(tokenizer: str) -> PieceCache:
-    """One cache for all tasks of a Python worker."""
-    encoder = PieceEncoder(tokenizer)
-    # Rare pieces are rare words with a sign behind them, so the encoder's own units serve them better.
-    return PieceCache(encoder, encoder.special, 1 << 16)
+def _text_encoder(tokenizer: str) -> TextEncoder:
+    """One encoder, with the pieces it has met, for all tasks of a Python worker."""
+    return TextEncoder(tokenizer)
 
 
 def _width(vocabulary: int) -> str:
@@ -178,14 +201,19 @@ def _width(vocabulary: int) -> str:
 def token_ids(docs: DataFrame, tokenizer: str) -> DataFrame:
     """doc_id and the ids of each text with the end id, in two bytes each where the vocabulary allows."""
 
-    end = np.array([END_ID], _width(Tokenizer.from_str(tokenizer).get_vocab_size())).tobytes()
+    width = np.dtype(_width(Tokenizer.from_str(tokenizer).get_vocab_size()))
+    end = np.array([END_ID], width).tobytes()
 
-    @F.arrow_udf("binary")
-    def encode(texts: pa.Array) -> pa.Array:
-        pieces = _pieces(tokenizer)
-        return pa.array((pieces.encode_text(t.as_py()) + end for t in texts), pa.binary())
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = _text_encoder(tokenizer)
+        for batch in in_slices(batches, 1):
+            ids, sizes = encoder(batch.column(1))
+            packed, ends = ids.astype(width).tobytes(), width.itemsize * np.cumsum(sizes)
+            starts = ends - width.itemsize * sizes
+            own = pa.array((packed[a:b] + end for a, b in zip(starts.tolist(), ends.tolist())), pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column(0), own], names=["doc_id", "ids"])
 
-    return docs.select("doc_id", encode("text").alias("ids"))
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, "doc_id long, ids binary")
 
 
 def _flat(column: pa.Array, dtype: str) -> tuple[np.ndarray, np.ndarray]:
