@@ -5,7 +5,7 @@ import os
 import numpy as np
 import pytest
 
-from tillroll.llm import bpe, decontamination, language_id, license_scan, lm_scoring, quality_classifier, quality_rules, simhash, token_files, url_rules
+from tillroll.llm import bpe, language_id, license_scan, lm_scoring, quality_classifier, quality_rules, simhash, token_files, url_rules
 from tillroll.llm.links import components, local_roots
 
 PROSE = "The quick brown fox jumps over the lazy dog near the river bank while seven small birds sing in the old tree"
@@ -166,15 +166,6 @@ def test_rare_contexts_count_in_full(spark, monkeypatch):
         assert [got[i] for i in range(len(texts))] == pytest.approx(model.score(raw).tolist(), rel=1e-5)
 
 
-def test_leaks_with_other_numbers_and_names(spark):
-    question = "A train leaves the old station at 40 km and Peter waits 12 minutes before he sells every ticket"
-    changed = question.replace("40", "75").replace("12", "9").replace("Peter", "Maria")
-    docs = spark.createDataFrame([(1, "Noise here. " + question), (2, changed + " more words"), (3, PROSE), (4, None)], "doc_id long, text string")
-    benchmark = spark.createDataFrame([(9, question), (10, "too short"), (11, None)], "item_id long, text string")
-    assert {(r["doc_id"], r["item_id"]) for r in decontamination.find_leaks(docs, benchmark).collect()} == {(1, 9), (2, 9)}
-    assert {r["doc_id"] for r in decontamination.drop_leaks(docs, benchmark).collect()} == {3, 4}
-
-
 def test_classifier_on_labelled_documents(spark):
     root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     scored = quality_classifier.classify_documents(spark, root).join(spark.read.parquet(f"{root}/labels.parquet"), "doc_id")

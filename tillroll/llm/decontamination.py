@@ -1,13 +1,16 @@
 """Benchmark decontamination by templates.
 
 Benchmark questions leak into a corpus word for word, and also with other
-numbers, names or units.  Both texts are therefore reduced to templates:
-lower-cased words without punctuation, in which numbers, units and names
-(capitalised words inside a sentence) are replaced by typed placeholders.
-Windows of eight template words are joined by their hash.  Where windows of a
-document line up with a question, the values behind the placeholders must
-correspond one to one; a document that holds at least half of a question's
-words like this is contaminated by it.
+numbers, names or units.  Texts are compared in windows of eight words, in two
+forms: the plain lower-cased words, and a template in which numbers, units and
+names (runs of capitalised words) are replaced by typed placeholders.  Windows
+of documents and questions are joined by their hash.
+
+Where several windows of one question lie close together in a document, the
+values behind the placeholders must agree: each value of the question stands
+for one value of the document, and windows that say otherwise do not count.  A
+document that holds at least half of a question's words like this is
+contaminated by it.
 
 A bit map of the questions' hashes, of fixed size, goes to every task, so only
 windows that very likely occur in a question reach the join.
@@ -16,10 +19,13 @@ windows that very likely occur in a question reach the join.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +33,14 @@ from pyspark.sql import functions as F
 from tillroll.llm.corpus import in_slices, read_corpus, stored
 
 WINDOW = 8
-LEAST_WORDS = 5
+#: Shorter questions cannot be told from common phrases.
+LEAST_WORDS = 3
+#: Questions under this many words must stand alone, as a sentence or a line.
+PHRASE_WORDS = 5
+#: A template needs this many words besides its placeholders.
+ORDINARY_WORDS = 4
+#: Matches of one question belong together if the text in between grew or shrank by no more words.
+SHIFT = 4
 MAP_BITS = 22
 NUMBER, UNIT, NAME = "<number>", "<unit>", "<name>"
 #: Units of measure and money.
@@ -38,89 +51,142 @@ UNITS = frozenset(
 )
 _EDGES = re.compile(r"^[\W_]+|[\W_]+$")
 _NUMBER = re.compile(r"[\d.,:/-]*\d[\d.,:/-]*")
-_SENTENCE_END = re.compile(r"[.!?:][^\w]*$")
+#: Marks the last word of a line.
+LINE_END = "\x00"
+_SENTENCE_END = re.compile(rf"[.!?:{LINE_END}][^\w]*$")
+
+
+class Text(NamedTuple):
+    """The words of several texts, one after another; those without a letter or digit are left out."""
+
+    cores: np.ndarray  # number of each word
+    plain: np.ndarray
+    template: np.ndarray
+    kind: np.ndarray  # 0: ordinary word, 1: number or unit, 2: name
+    last: np.ndarray  # whether a sentence or line ends with the word
+    text: np.ndarray  # which text the word belongs to
+
+
+class Windows(NamedTuple):
+    """Runs of words with their hash: first word, number of words, and how many the window counts."""
+
+    at: np.ndarray
+    length: np.ndarray
+    size: np.ndarray
+    hash: np.ndarray
+    template: np.ndarray
 
 
-class Words(dict):
-    """Numbers the raw words that a task meets, with what each contributes to a template."""
+class Words:
+    """What each raw word that a task has met contributes to both forms of a text."""
 
     def __init__(self):
-        super().__init__()
         self.forget()
 
     def forget(self) -> None:
         """Start again without any word, to bound the memory of long tasks."""
-        self.clear()
-        self.digest: list[int] = []
-        self.flags: list[int] = []  # 1: capitalised, 2: ends a sentence, 4: placeholder, 8: punctuation only
-
-    def __missing__(self, raw: str) -> int:
-        core = _EDGES.sub("", raw)
-        kind = NUMBER if _NUMBER.fullmatch(core) else UNIT if core.lower() in UNITS else core.lower()
-        flags = core[:1].isupper() | 2 * bool(_SENTENCE_END.search(raw)) | 4 * (kind in (NUMBER, UNIT)) | 8 * (not core)
-        self[raw] = n = len(self.digest)
-        self.digest.append(xxhash.xxh64_intdigest(kind))
-        self.flags.append(flags)
-        return n
-
-
-def _mix(x: np.ndarray) -> np.ndarray:
-    x = (x ^ (x >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15)
-    return x ^ (x >> np.uint64(29))
-
-
-def templates(texts: list[str | None], words: Words) -> Iterator[tuple[list[str], np.ndarray, np.ndarray]]:
-    """For each text its words, their template hashes and which of them are placeholders."""
-    if len(words) > 1 << 19:
-        words.forget()
-    raws = [(t or "").split() for t in texts]
-    numbered = [np.fromiter(map(words.__getitem__, raw), np.int64, len(raw)) for raw in raws]
-    digest, flags = np.array(words.digest, np.uint64), np.array(words.flags, np.uint8)
-    name = np.uint64(xxhash.xxh64_intdigest(NAME))
-    for raw, ids in zip(raws, numbered):
-        own = flags[ids]
-        inside = np.concatenate([[False], (own[:-1] & 2) == 0])[: len(own)]
-        named = ((own & 1) > 0) & ((own & 4) == 0) & inside
-        real = np.flatnonzero((own & 8) == 0)
-        hashes = np.where(named, name, digest[ids])[real]
-        yield [raw[i] for i in real] if len(real) < len(raw) else raw, hashes, (named | ((own & 4) > 0))[real]
-
-
-def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
-    """One hash for each run of ``size`` template words."""
-    n = len(hashes) - size + 1
-    if n < 1:
-        return hashes[:0]
-    total = np.zeros(n, np.uint64)
+        self.known: dict[str, int] = {}
+        self.core: list[str] = []
+        self.digests = np.zeros((0, 2), np.uint64)
+        self.flags = np.zeros((0, 2), np.int8)
+
+    def _learn(self, raws: list[str]) -> None:
+        digests, flags = [], []
+        for raw in raws:
+            core = _EDGES.sub("", raw)
+            low = core.lower()
+            kind = NUMBER if _NUMBER.fullmatch(core) else UNIT if low in UNITS else NAME if core[:1].isupper() else ""
+            digests.append((xxhash.xxh64_intdigest(low), xxhash.xxh64_intdigest(kind or low)))
+            flags.append((-1 if not core else 2 if kind == NAME else 1 if kind else 0, bool(_SENTENCE_END.search(raw))))
+            self.known[raw] = len(self.core)
+            self.core.append(low)
+        self.digests = np.concatenate([self.digests, np.array(digests, np.uint64)])
+        self.flags = np.concatenate([self.flags, np.array(flags, np.int8)])
+
+    def read(self, texts: pa.Array) -> Text:
+        """All words of a batch of texts; NULL has none."""
+        if len(self.core) > 1 << 20:
+            self.forget()
+        parts = pc.utf8_split_whitespace(pc.replace_substring(pc.fill_null(texts, ""), "\n", LINE_END + " "))
+        numbered = parts.flatten().dictionary_encode()
+        raws = numbered.dictionary.to_numpy(zero_copy_only=False).tolist()
+        if new := [raw for raw in raws if raw not in self.known]:
+            self._learn(new)
+        rows = np.fromiter(map(self.known.__getitem__, raws), np.int64, len(raws))[numbered.indices.to_numpy()]
+        text = np.repeat(np.arange(len(texts)), np.diff(parts.offsets.to_numpy()))
+        real = self.flags[rows, 0] >= 0
+        rows, text = rows[real], text[real]
+        digests, flags = self.digests[rows], self.flags[rows]
+        return Text(rows, digests[:, 0], digests[:, 1], flags[:, 0], flags[:, 1] > 0, text)
+
+    def values(self, text: Text, at: int, length: int) -> list[str]:
+        """The values behind the placeholders of a window; a run of names is one value."""
+        found: list[str] = []
+        for i in range(at, at + length):
+            if text.kind[i] == 2 and i > at and text.kind[i - 1] == 2:
+                found[-1] += " " + self.core[text.cores[i]]
+            elif text.kind[i]:
+                found.append(self.core[text.cores[i]])
+        return found
+
+
+def _window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
+    total = np.zeros(max(len(hashes) - size + 1, 0), np.uint64)
     for k in range(size):
-        total = total * np.uint64(0x100000001B3) + hashes[k : k + n]
-    return _mix(total)
+        total = total * np.uint64(0x100000001B3) + hashes[k : k + len(total)]
+    total = (total ^ (total >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15)
+    return total ^ (total >> np.uint64(29))
 
 
-def _slots(words: list[str], open_: np.ndarray, at: int, size: int) -> list[str]:
-    """The values behind the placeholders of one window."""
-    return [_EDGES.sub("", words[i]).lower() for i in range(at, at + size) if open_[i]]
+def windows(text: Text, size: int, in_use: np.ndarray | None = None) -> Windows:
+    """All windows of ``size`` words or placeholders that lie within one text.
+
+    Templates without a placeholder equal the plain words and are left out.
+    ``in_use`` holds a flag for the leading bits of each hash to keep.
+    """
+    follows = np.zeros(len(text.kind), bool)
+    follows[1:] = (text.kind[1:] == 2) & (text.kind[:-1] == 2) & (text.text[1:] == text.text[:-1])
+    found = []
+    for is_template, place in ((False, np.arange(len(text.kind))), (True, np.flatnonzero(~follows))):
+        hashes = _window_hashes((text.template if is_template else text.plain)[place], size)
+        keep = np.ones(len(hashes), bool) if in_use is None else in_use[hashes >> np.uint64(64 - MAP_BITS)]
+        first = np.flatnonzero(keep)
+        first = first[text.text[place[first]] == text.text[place[first + size - 1]]]
+        if is_template:
+            open_ = np.append(0, np.cumsum(text.kind[place] > 0))
+            held = open_[first + size] - open_[first]
+            first = first[(held > 0) & (size - held >= min(ORDINARY_WORDS, size))]
+        at = place[first]
+        # A window ends behind the whole run of names that it ends with.
+        after = np.append(place, len(text.kind))[first + size]
+        end = np.minimum(after, np.searchsorted(text.text, text.text[at], side="right"))
+        found.append((at, end - at, np.full(len(at), size), hashes[first].view(np.int64), np.full(len(at), is_template)))
+    return Windows(*map(np.concatenate, zip(*found)))
 
 
 def question_windows(benchmark: DataFrame) -> DataFrame:
-    """All windows of the questions (item_id, text) that hold at least three ordinary words."""
+    """All windows of the questions (item_id, text) of at least three words."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = Words()
         for batch in batches:
+            text = words.read(batch.column(1))
+            count = np.bincount(text.text, minlength=len(batch))
+            first = np.cumsum(count) - count
             rows = []
-            for item, (own, hashes, open_) in zip(batch.column(0).to_pylist(), templates(batch.column(1).to_pylist(), words)):
-                size = min(WINDOW, len(own))
-                if size < LEAST_WORDS:
-                    continue
-                for at, h in enumerate(window_hashes(hashes, size).view(np.int64).tolist()):
-                    if size - int(open_[at : at + size].sum()) >= 3:
-                        rows.append((item, len(own), size, at, h, _slots(own, open_, at, size)))
-            names = ["item_id", "words", "size", "offset", "hash", "slots"]
-            kinds = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.string())]
+            for size in range(LEAST_WORDS, WINDOW + 1):
+                found = windows(text, size)
+                for at, length, _, hash_, template in zip(*(c.tolist() for c in found)):
+                    own = int(text.text[at])
+                    # Shorter windows serve questions that are no longer than they are.
+                    if size == WINDOW or (length == count[own] and (size >= PHRASE_WORDS or not template)):
+                        slots = words.values(text, at, length) if template else []
+                        rows.append((batch.column(0)[own].as_py(), int(count[own]), size, at - int(first[own]), length, hash_, slots))
+            names = ["item_id", "words", "size", "offset", "length", "hash", "slots"]
+            kinds = [pa.int64()] * 6 + [pa.list_(pa.string())]
             yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], t) for k, t in enumerate(kinds)], names=names)
 
-    schema = "item_id long, words long, size long, offset long, hash long, slots array<string>"
+    schema = "item_id long, words long, size long, offset long, length long, hash long, slots array<string>"
     return benchmark.select(F.col("item_id").cast("long"), "text").where("text is not null").mapInArrow(cut, schema)
 
 
@@ -128,14 +194,35 @@ def _key(text: str = "text") -> Column:
     return F.xxhash64(F.coalesce(F.col(text), F.lit("")))
 
 
+def matched_share(matches: list[dict], words: int) -> tuple[float, int]:
+    """Share of a question's words found together in one place of a document, and where that place starts.
+
+    ``matches`` are its windows in the document, each with the question's and the document's values.
+    """
+    best = (0.0, 0)
+    matches = sorted(matches, key=lambda m: (m["at"] - m["offset"], m["at"]))
+    breaks = [i for i, (a, b) in enumerate(zip(matches, matches[1:]), 1) if b["at"] - b["offset"] - a["at"] + a["offset"] > SHIFT]
+    for begin, end in zip([0, *breaks], [*breaks, len(matches)]):
+        near = matches[begin:end]
+        votes = Counter(pair for m in near for pair in zip(m["slots"], m["values"]))
+        stands_for = {slot: value for (slot, value), _ in reversed(votes.most_common())}
+        agreed = [m for m in near if all(stands_for[s] == v for s, v in zip(m["slots"], m["values"]))]
+        covered = {i for m in agreed for i in range(m["offset"], m["offset"] + m["length"])}
+        if agreed:
+            best = max(best, (len(covered) / words, -min(m["at"] for m in agreed)))
+    return best[0], -best[1]
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, least_share: float = 0.5) -> DataFrame:
     """Documents that hold benchmark questions: doc_id, text_hash, item_id, start and share.
 
     ``docs`` has doc_id and text, ``benchmark`` item_id and text; other columns
     are ignored.  start is the first matching word (words of punctuation alone
     not counted) and share the part of the question's words that matches there.
-    Each document and question appear once, at the best place.  NULL and empty
-    texts hold nothing; questions under five words are too short to recognise.
+    Each document and question appear once, at the best place, of equal ones the
+    first; repeated rows give one result.  NULL and empty texts hold nothing.
+    Questions of three or four words must stand alone as a sentence or a line;
+    shorter ones cannot be recognised.
     """
     spark = docs.sparkSession
     questions = stored(question_windows(benchmark), "question-windows")
@@ -149,39 +236,34 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least_share: float = 0.5)
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, words = np.unpackbits(shared.value).astype(bool), Words()
         for batch in in_slices(batches, 2):
-            row, start, size_of, found, slots = [], [], [], [], []
-            for i, (own, hashes, open_) in enumerate(templates(batch.column(2).to_pylist(), words)):
-                for size in sizes:
-                    windows = window_hashes(hashes, size)
-                    hits = np.flatnonzero(known[windows >> np.uint64(64 - MAP_BITS)])
-                    row += [i] * len(hits)
-                    size_of += [size] * len(hits)
-                    start += hits.tolist()
-                    found += windows[hits].view(np.int64).tolist()
-                    slots += [_slots(own, open_, at, size) for at in hits.tolist()]
-            row = pa.array(row, pa.int64())
-            columns = [batch.column(0).take(row), batch.column(1).take(row), pa.array(start, pa.int64()), pa.array(size_of, pa.int64())]
-            columns += [pa.array(found, pa.int64()), pa.array(slots, pa.list_(pa.string()))]
-            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "text_hash", "at", "size", "hash", "values"])
-
-    schema = "doc_id long, text_hash long, at long, size long, hash long, values array<string>"
+            text = words.read(batch.column(2))
+            first = np.searchsorted(text.text, np.arange(len(batch)))
+            for size in sizes:
+                found = windows(text, size, known)
+                own, end = text.text[found.at], found.at + found.length
+                before = np.append(True, text.last)[found.at] | (found.at == first[own])
+                behind = text.last[end - 1] | (np.append(text.text, -1)[end] != own)
+                values = [
+                    words.values(text, at, length) if template else []
+                    for at, length, template in zip(found.at.tolist(), found.length.tolist(), found.template.tolist())
+                ]
+                row = pa.array(own)
+                columns = [batch.column(0).take(row), batch.column(1).take(row), pa.array(found.at - first[own]), pa.array(found.size)]
+                columns += [pa.array(found.hash), pa.array(before & behind), pa.array(values, pa.list_(pa.string()))]
+                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "text_hash", "at", "size", "hash", "alone", "values"])
+
+    def judge(key: tuple[pa.Scalar, ...], matches: pa.Table) -> pa.Table:
+        share, start = matched_share(matches.to_pylist(), matches["words"][0].as_py())
+        kept = [0] if share >= least_share else []
+        row = [k.as_py() for k in key] + [start, share]
+        kinds = [pa.int64()] * 4 + [pa.float64()]
+        return pa.table([pa.array([row[c] for _ in kept], kind) for c, kind in enumerate(kinds)], names=["doc_id", "text_hash", "item_id", "start", "share"])
+
+    schema = "doc_id long, text_hash long, at long, size long, hash long, alone boolean, values array<string>"
     hits = docs.select(F.col("doc_id").cast("long"), _key().alias("text_hash"), "text").mapInArrow(look_up, schema)
-    lined_up = (
-        hits.join(questions, ["hash", "size"])
-        .groupBy("doc_id", "text_hash", "item_id", (F.col("at") - F.col("offset")).alias("start"))
-        .agg(
-            ((F.count_distinct("offset") + F.first("size") - 1) / F.first("words")).alias("share"),
-            F.array_distinct(F.flatten(F.collect_list(F.arrays_zip("slots", "values")))).alias("pairs"),
-        )
-    )
-    different = lambda side: F.size(F.array_distinct(F.transform("pairs", lambda p: p[side])))
-    one_to_one = (different("slots") == F.size("pairs")) & (different("values") == F.size("pairs"))
-    best = F.max_by(F.struct("start", "share"), F.struct("share", -F.col("start")))
-    return (
-        lined_up.where(one_to_one & (F.col("share") >= least_share))
-        .groupBy("doc_id", "text_hash", "item_id")
-        .agg(best.alias("best"))
-        .select("doc_id", "text_hash", "item_id", "best.start", F.least("best.share", F.lit(1.0)).alias("share"))
+    matches = hits.join(questions, ["hash", "size"]).where(F.col("alone") | (F.col("words") >= PHRASE_WORDS))
+    return matches.groupBy("doc_id", "text_hash", "item_id").applyInArrow(
+        judge, "doc_id long, text_hash long, item_id long, start long, share double"
     )
 
 
@@ -194,6 +276,6 @@ def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def document_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every row of ``documents`` that holds a question of ``benchmark``, once for each question."""
+    """Documents that hold a question of ``benchmark``, once for each question."""
     leaks = find_leaks(read_corpus(spark, data_dir, "documents"), read_corpus(spark, data_dir, "benchmark"))
     return leaks.select("doc_id", "item_id", "start", "share")
