@@ -26,6 +26,7 @@ from tillroll.llm.corpus import id_bucket, read_corpus
 WINDOW = 256
 WIDTHS = (2, 3, 4)
 UNKNOWN = "und"
+HAS_LETTER = "coalesce(text rlike '\\\\p{L}', false)"
 
 
 def windows(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -138,18 +139,28 @@ class ByteConvNet:
 
 
 def training_windows(docs: DataFrame, per_language: int = 1500) -> tuple[np.ndarray, list[str]]:
-    """About ``per_language`` windows of each language, at places chosen by the text's hash."""
-    known = docs.where("text is not null and lang is not null and length(text) >= 20").select("text", "lang")
+    """About ``per_language`` windows of each language, at places chosen by the text's hash.
+
+    Every labelled text with a letter may be chosen, however short.  Languages
+    with fewer windows have theirs repeated, so that all are learned alike.  The
+    choice and the order depend on the texts alone, not on how they are stored.
+    """
+    known = docs.where("lang is not null").where(HAS_LETTER).select("text", "lang")
     sizes = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
     if not sizes:
         return np.zeros((0, WINDOW), np.uint8), []
     share = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, per_language / n))])
     chance = F.pmod(F.xxhash64("text", F.lit("sample")), F.lit(1_000_000)) / 1e6
     start = F.pmod(F.xxhash64("text"), F.greatest(F.length("text") - WINDOW, F.lit(1))).cast("int") + 1
-    sample = known.where(chance < F.element_at(share, F.col("lang"))).select("lang", F.substring("text", start, F.lit(WINDOW)).alias("part"))
-    found = sample.limit(2 * per_language * len(sizes)).toArrow()
-    parts = [p.encode()[:WINDOW] for p in found["part"].to_pylist()]
-    return windows(parts)[0], found["lang"].to_pylist()
+    place = F.xxhash64("text", F.lit("place")).alias("place")
+    sample = known.where(chance < F.element_at(share, F.col("lang"))).select(place, "lang", F.substring("text", start, F.lit(WINDOW)).alias("part"))
+    order = ["place", "lang", "part"]
+    found = sample.orderBy(*order).limit(2 * per_language * len(sizes)).toArrow().sort_by([(c, "ascending") for c in order])
+    rows = windows([p.encode()[:WINDOW] for p in found["part"].to_pylist()])[0]
+    labels = np.array(found["lang"].to_pylist(), object)
+    of_language = [np.flatnonzero(labels == lang) for lang in sorted(set(labels))]
+    even = np.concatenate([np.resize(own, max(map(len, of_language))) for own in of_language])
+    return rows[even], labels[even].tolist()
 
 
 def identify_languages(docs: DataFrame, training: DataFrame) -> DataFrame:
@@ -157,7 +168,8 @@ def identify_languages(docs: DataFrame, training: DataFrame) -> DataFrame:
 
     ``training`` has text and lang; rows without either are ignored.  lang_pred
     is one of its languages, or ``und`` with score 0 where a text is NULL or has
-    no letter, or where nothing could be learned.
+    no letter, or where nothing could be learned.  Columns of these two names are
+    replaced.  Repeated rows get the same result, an empty table gives none.
     """
     rows, labels = training_windows(training)
     net = ByteConvNet.train(rows, labels) if labels else None
@@ -170,7 +182,7 @@ def identify_languages(docs: DataFrame, training: DataFrame) -> DataFrame:
             names, scores = net.predict(known, tables) if net and known else ([UNKNOWN] * len(known), np.zeros(len(known)))
             yield pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores, pa.float64())], ["lang_pred", "score"])
 
-    has_letter = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
+    has_letter = F.expr(HAS_LETTER)
     return docs.withColumn("_predicted", predict("text")).withColumns(
         {
             "lang_pred": F.when(has_letter, F.col("_predicted.lang_pred")).otherwise(UNKNOWN),

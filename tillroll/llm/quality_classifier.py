@@ -119,10 +119,13 @@ class CoTrained:
 
 
 def training_sample(docs: DataFrame, labels: DataFrame, most: int) -> tuple[list[np.ndarray], np.ndarray]:
-    """Both views of at most about ``most`` labelled and as many other documents; NaN where there is no label."""
+    """Both views of at most about ``most`` labelled and as many other documents; NaN where there is no label.
+
+    The choice and the order depend on the rows alone, not on how they are stored.
+    """
     of_doc = labels.where("doc_id is not null and quality is not null").groupBy("doc_id").agg(F.avg("quality").alias("good"))
     chance = F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1_000_000)) / 1e6
-    chosen = of_doc.where(chance < most / max(1, of_doc.count())).limit(2 * most)
+    chosen = of_doc.where(chance < most / max(1, of_doc.count())).orderBy(chance, "doc_id").limit(2 * most)
     rows = docs.select("doc_id", "text", *METADATA).join(F.broadcast(chosen), "doc_id", "left")
     other = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1_000_000)) / 1e6 < most / max(1, docs.count())
 
@@ -130,7 +133,8 @@ def training_sample(docs: DataFrame, labels: DataFrame, most: int) -> tuple[list
     def view(texts: pa.Array) -> pa.Array:
         return pa.array([*text_view(texts.cast(pa.binary()).to_pylist())], pa.list_(pa.float32()))
 
-    found = rows.where(F.col("good").isNotNull() | other).select("good", view("text").alias("view"), *METADATA).toArrow()
+    place = F.xxhash64("doc_id", "text", *METADATA).alias("place")
+    found = rows.where(F.col("good").isNotNull() | other).select(place, "good", view("text").alias("view"), *METADATA).toArrow().sort_by("place")
     text = np.array(found["view"].to_pylist(), np.float32).reshape(-1, 132)
     good = found["good"].to_numpy().astype(float)
     return [text, metadata_view(*[found[c].to_pylist() for c in METADATA])], good
