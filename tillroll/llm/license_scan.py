@@ -51,9 +51,55 @@ PHRASES = [
     Notice("cc-by-nc", "cc by nc"),
 ]
 
-#: Wording of further public licences, recognised by their key phrases.
+#: Labels and how an SPDX tag names the licence, as words.
+SPDX = {
+    "mit": "mit",
+    "apache-2": "apache 2",
+    "isc": "isc",
+    "bsd": "bsd",
+    "gpl-2": "gpl 2",
+    "gpl-3": "gpl 3",
+    "lgpl": "lgpl",
+    "agpl-3": "agpl 3",
+    "mpl-2": "mpl 2",
+    "epl-2": "epl 2",
+    "cc-by-nc": "cc by nc",
+    "cc-by-sa": "cc by sa",
+    "cc0-1": "cc0 1",
+    "unlicense": "unlicense",
+    "zlib": "zlib",
+    "bsl-1": "bsl 1",
+}
+
+#: Opening paragraphs, headers and tags of public licences, recognised by their key phrases.
 NOTICES = [
-    Notice("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software", "granted free of charge to any person obtaining a copy"),
+    Notice(
+        "mit",
+        "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files "
+        "the software to deal in the software without restriction including without limitation the rights to use copy modify merge publish "
+        "distribute sublicense and or sell copies of the software and to permit persons to whom the software is furnished to do so",
+        "granted free of charge to any person obtaining a copy",
+    ),
+    Notice(
+        "isc",
+        "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted "
+        "provided that the above copyright notice and this permission notice appear in all copies",
+        "distribute this software for any purpose with or without fee",
+    ),
+    Notice(
+        "apache-2",
+        "licensed under the apache license version 2 0 the license you may not use this file except in compliance with the license",
+        "licensed under the apache license version 2",
+    ),
+    Notice(
+        "zlib",
+        "this software is provided as is without any express or implied warranty in no event will the authors be held liable "
+        "for any damages arising from the use of this software",
+        "in no event will the authors be held liable for any damages",
+    ),
+    Notice("bsl-1", "distributed under the boost software license version 1 0", "boost software license version 1"),
+    Notice("epl-2", "made available under the terms of the eclipse public license 2 0", "eclipse public license 2"),
+    Notice("cc0-1", "creative commons cc0 1 0 universal", "cc0 1 0 universal"),
     Notice("gpl-3", "licensed under the gnu general public license version 3", "gnu general public license version 3"),
     Notice("gpl-2", "licensed under the gnu general public license version 2", "gnu general public license version 2"),
     *[
@@ -68,11 +114,16 @@ NOTICES = [
     ],
     Notice("lgpl", "under the terms of the gnu lesser general public license", "gnu lesser general public license"),
     Notice("agpl-3", "under the terms of the gnu affero general public license", "gnu affero general public license"),
-    Notice("bsd", "redistribution and use in source and binary forms with or without modification are permitted", "redistribution and use in source and binary forms"),
+    Notice(
+        "bsd",
+        "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met",
+        "redistribution and use in source and binary forms",
+    ),
     Notice("mpl-2", "subject to the terms of the mozilla public license v 2 0", "mozilla public license v 2 0"),
     Notice("cc-by-nc", "creative commons attribution noncommercial", "creative commons attribution noncommercial"),
     Notice("cc-by-sa", "creative commons attribution sharealike", "creative commons attribution sharealike"),
     Notice("unlicense", "this is free and unencumbered software released into the public domain", "free and unencumbered software"),
+    *[Notice(label, f"spdx license identifier {words}") for label, words in SPDX.items()],
 ]
 
 

@@ -4,10 +4,12 @@ A document's 64-bit fingerprint has a bit set where over half of its shingles'
 hashes have it.  Fingerprints at no more than ``max_bits`` differing bits are
 found in two steps.
 
-1. The 64 bits are cut into ``max_bits + 2`` blocks.  Two near fingerprints
-   agree on at least two whole blocks, so distinct fingerprints are grouped once
-   for each pair of blocks by the bits in them.  Groups above a size are dealt
-   out as pairs of parts, so no task gets more than two parts.
+1. The 64 bits are cut into ``max_bits + 1`` blocks.  Two near fingerprints
+   agree on at least one whole block, so distinct fingerprints are grouped once
+   for each block by some of the bits in it, as many as leave groups of a good
+   size.  Very large tables use one block more and match on two, which leaves
+   more bits to group by.  Groups above a size are dealt out as pairs of parts,
+   so no task gets more than two parts.
 2. Inside a group a hierarchical index finds the links.  Fingerprints are sorted
    by Gray rank, which puts similar ones side by side; each node of the tree
    holds the bits that all fingerprints below it share.  Pairs of nodes are
@@ -32,6 +34,8 @@ from tillroll.llm.corpus import read_corpus, stored
 from tillroll.llm.links import components, local_roots
 
 FAN = 8
+#: Fingerprints in a group that the index searches.
+GROUP = 500
 
 
 def fingerprint(text: str | None, shingle: int = 4) -> int:
@@ -124,11 +128,20 @@ class GrayTree:
         return self.order[a], self.order[b]
 
 
-def block_masks(max_bits: int) -> list[int]:
-    """For each pair of blocks the mask of the bits in them, as a signed 64-bit number."""
-    cuts = np.linspace(0, 64, max_bits + 3).astype(int)
-    blocks = [((1 << int(b)) - (1 << int(a))) for a, b in zip(cuts, cuts[1:])]
-    return [m - (1 << 64) if (m := x | y) >> 63 else m for x, y in combinations(blocks, 2)]
+def block_masks(max_bits: int, rows: int, group: int = GROUP) -> list[int]:
+    """Masks of the bits to group by, as signed 64-bit numbers.
+
+    Any two fingerprints at ``max_bits`` differing bits agree under one of them.
+    Random fingerprints form groups of about ``group``; a smaller table is one group.
+    """
+    wanted = max(0, round(np.log2(max(rows, 1) / group)))
+    if not wanted:
+        return [0]
+    agree = 1 if wanted <= 64 // (max_bits + 1) else 2
+    width = 64 // (max_bits + agree)
+    bits = (1 << min(width, -(-wanted // agree))) - 1
+    masks = [sum(bits << width * k for k in blocks) for blocks in combinations(range(max_bits + agree), agree)]
+    return [m - (1 << 64) if m >> 63 else m for m in masks]
 
 
 def _connect(group: np.ndarray, prints: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.ndarray]:
@@ -162,7 +175,7 @@ def near_links(prints: DataFrame, max_bits: int = 4, most: int = 20_000) -> Data
     ``prints`` has distinct fingerprints in the column print.  ``most``: size
     from which a group of equal blocks is dealt out as pairs of parts.
     """
-    masks = F.array(*[F.struct(F.lit(k).alias("blocks"), F.lit(m).alias("mask")) for k, m in enumerate(block_masks(max_bits))])
+    masks = F.array(*[F.struct(F.lit(k).alias("blocks"), F.lit(m).alias("mask")) for k, m in enumerate(block_masks(max_bits, prints.count()))])
     keyed = prints.select("print", F.explode(masks).alias("m")).select(
         "print", "m.blocks", F.col("print").bitwiseAND(F.col("m.mask")).alias("bits")
     )
