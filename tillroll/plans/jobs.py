@@ -18,6 +18,7 @@ from tillroll.operators import (
     history,
     kpis,
     load,
+    panel,
     patterns,
     profiling,
     quality,
@@ -394,6 +395,11 @@ def store_revenue_drivers(spark, data_dir):
     return drivers.store_revenue_drivers(clean(spark, data_dir))
 
 
+def panel_sales_drivers(spark, data_dir):
+    f, s, x = inputs(spark, data_dir)
+    return panel.panel_sales_drivers(load.clean_totals(f, s, x), x)
+
+
 def store_demand_breaks(spark, data_dir, min_weeks: int = 13):
     return patterns.store_demand_breaks(clean_totals(spark, data_dir), min_weeks)
 
