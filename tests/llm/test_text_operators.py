@@ -137,6 +137,23 @@ def test_outliers_of_small_sources_and_languages(spark):
     assert {r["doc_id"] for r in quality_rules.keep_good(docs).collect()} == {*range(40), 42}
 
 
+def test_cluster_of_outliers_near_the_medians(spark):
+    # Made-up counts: word lengths vary widely, and 150 texts full of symbols have the median length,
+    # so that they lie nearer to the medians than a good part of the others.
+    from statistics import NormalDist
+
+    lengths = [5 + 1.5 * NormalDist().inv_cdf((i + 0.5) / 850) for i in range(850)]
+    rows = [(400, round(400 * x), 0, 1, 0, 0, "en", "s") for x in lengths] + [(400, 2000, 400, 1, 0, 0, "en", "s")] * 150
+    numbers = spark.createDataFrame(rows, ", ".join(f"{c} long" for c in quality_rules.COUNTS) + ", lang string, source string")
+    for parts in (1, 5):
+        judged = quality_rules.judge_counts(numbers.repartition(parts)).groupBy("n_symbols", "kept").count().collect()
+        assert sorted(map(tuple, judged)) == [(0, True, 850), (400, False, 150)]
+
+
+def test_quality_of_an_empty_table(docs):
+    assert quality_rules.keep_good(docs.limit(0)).count() == 0
+
+
 def test_languages_held_out():
     rng = np.random.default_rng(0)
     words = {"a": ["the", "with", "and", "thing"], "b": ["que", "los", "niño", "para"]}
