@@ -89,6 +89,12 @@ def test_markdown_lagged_effect_matches_brute_force(frames):
         assert got[key][1] == pytest.approx(tot / n / 100, rel=1e-12)
 
 
+@pytest.mark.parametrize("query", [markdown_lagged_effect, indicator_lagged_correlation])
+def test_no_table_of_lags_is_sent_whole_to_every_task(frames, query):
+    plan = query(*frames)._jdf.queryExecution().executedPlan().toString()
+    assert "Window" in plan and "Broadcast" not in plan
+
+
 def _pearson(xs, ys):
     n = len(xs)
     if n < 2:

@@ -27,6 +27,7 @@ from tillroll.functions.exprs import (
     safe_divide,
     sum_cents,
 )
+from tillroll.functions.lags import with_earlier_weeks
 from tillroll.functions.sql_text import CENTS
 from tillroll.functions.sql_text import mean as _m
 from tillroll.functions.sql_text import money as _money
@@ -379,26 +380,22 @@ def markdown_lagged_effect(clean: DataFrame, features: DataFrame, max_lag: int =
     row k weeks earlier are left out.  Reports store-weeks and the exact mean
     store-week total per state.
 
-    The lag is an equi-join: each store-week of indicator flags is copied
-    forward to the ``max_lag`` weeks it precedes and joined to the weekly
-    totals on (store, week).
+    Each store-week meets the flags of its earlier weeks in a window over its
+    store, and is counted by lag and set of flags before it is counted by
+    markdown.
     """
     totals = clean.groupBy("store_id", "week_date").agg(sales_cents(clean).alias("_c"))
     flags = features.groupBy("store_id", "week_date").agg(
         *[F.bool_or(is_present(m)).alias(m) for m in MARKDOWNS]
     )
-    shifted = flags.withColumn("lag_weeks", F.explode(F.sequence(F.lit(1), F.lit(max_lag)))).select(
-        "store_id",
-        F.date_add("week_date", F.col("lag_weeks") * 7).alias("week_date"),
-        "lag_weeks",
-        F.explode(
-            F.array(*[F.struct(F.lit(m).alias("markdown"), F.col(m).alias("present")) for m in MARKDOWNS])
-        ).alias("_m"),
+    states = with_earlier_weeks(totals, flags, max_lag).groupBy("lag_weeks", *MARKDOWNS).agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("_c").alias("_s")
     )
-    pairs = totals.join(shifted, ["store_id", "week_date"], "inner")
+    each = F.inline(F.array(*[F.struct(F.lit(m).alias("markdown"), F.col(m).alias("markdown_present")) for m in MARKDOWNS]))
     return (
-        pairs.groupBy(F.col("_m.markdown").alias("markdown"), "lag_weeks", F.col("_m.present").alias("markdown_present"))
-        .agg(F.count(F.lit(1)).alias("store_weeks"), F.sum("_c").alias("_s"))
+        states.select("lag_weeks", "_n", "_s", each)
+        .groupBy("markdown", "lag_weeks", "markdown_present")
+        .agg(F.sum("_n").alias("store_weeks"), F.sum("_s").alias("_s"))
         .select(
             "markdown",
             "lag_weeks",
