@@ -2,6 +2,7 @@
 
 from tillroll.operators import load
 from tillroll.operators.forecast import week_totals
+from tillroll.operators.selection import reconciled_dept_forecast
 from tillroll.sources.schemas import FEATURE_SCHEMA, FEED_SCHEMA, STORE_SCHEMA
 
 
@@ -18,3 +19,8 @@ def _inputs(spark):
 def test_department_totals_move_the_feed_once(spark):
     weekly = week_totals(load.clean_totals(*_inputs(spark), "dept_id"), "store_id", "dept_id")
     assert not _moves(weekly, "dept_id")
+
+
+def test_reconciled_forecast_keeps_the_parts_of_the_feed_small(spark):
+    forecast = reconciled_dept_forecast(load.clean_totals(*_inputs(spark), "dept_id"))
+    assert "REPARTITION_BY_NUM" in forecast._jdf.queryExecution().executedPlan().toString()
