@@ -1,6 +1,8 @@
 """Large tables are moved between tasks no more often than a job needs."""
 
-from tillroll.operators import load
+import datetime as dt
+
+from tillroll.operators import load, series_model
 from tillroll.operators.forecast import week_totals
 from tillroll.operators.selection import reconciled_dept_forecast
 from tillroll.sources.schemas import FEATURE_SCHEMA, FEED_SCHEMA, STORE_SCHEMA
@@ -24,3 +26,10 @@ def test_department_totals_move_the_feed_once(spark):
 def test_reconciled_forecast_keeps_the_parts_of_the_feed_small(spark):
     forecast = reconciled_dept_forecast(load.clean_totals(*_inputs(spark), "dept_id"))
     assert "REPARTITION_BY_NUM" in forecast._jdf.queryExecution().executedPlan().toString()
+
+
+def test_model_inputs_are_made_without_moving_sales(spark):
+    _, stores, features = _inputs(spark)
+    series = spark.createDataFrame([], "store_id long, dept_id long, weeks array<struct<week_date: date, y: double>>")
+    samples = series_model.series_samples(series, stores, features, [dt.date(2023, 10, 6)])
+    assert not _moves(samples, "dept_id")
