@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from tillroll.operators import load, series_model
+from tillroll.operators import dispersion, load, series_model
 from tillroll.operators.forecast import week_totals
 from tillroll.operators.selection import reconciled_dept_forecast
 from tillroll.sources.schemas import FEATURE_SCHEMA, FEED_SCHEMA, STORE_SCHEMA
@@ -33,3 +33,12 @@ def test_model_inputs_are_made_without_moving_sales(spark):
     series = spark.createDataFrame([], "store_id long, dept_id long, weeks array<struct<week_date: date, y: double>>")
     samples = series_model.series_samples(series, stores, features, [dt.date(2023, 10, 6)])
     assert not _moves(samples, "dept_id")
+
+
+def test_outliers_from_known_quartiles_equal_those_worked_out(spark):
+    day, at = dt.date(2023, 1, 6), dt.datetime(2023, 1, 8)
+    rows = [(1, d, day, float(v), d % 2 == 0, at) for d, v in enumerate([5, 6, 7, 8, 9, 10, 11, 12, 500, -900])]
+    clean = spark.createDataFrame(rows, FEED_SCHEMA)
+    box = dispersion.holiday_box_stats(clean)
+    found = dispersion.holiday_outliers(clean, box_stats=box).collect()
+    assert found and sorted(found) == sorted(dispersion.holiday_outliers(clean).collect())

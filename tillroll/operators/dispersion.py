@@ -92,19 +92,23 @@ def _holiday_values(clean: DataFrame) -> DataFrame:
     return value_counts(labelled, VALUE, ["label"])
 
 
-def _fences(values: DataFrame, whisker: float) -> DataFrame:
-    q = quantiles_of_counts(values, [0.25, 0.5, 0.75], ["label"])
-    iqr = F.col("q2") - F.col("q0")
-    return q.select(
+def _with_fences(quartiles: DataFrame, whisker: float) -> DataFrame:
+    iqr = F.col("q3") - F.col("q1")
+    return quartiles.select(
         "label",
-        F.col("q0").alias("q1"),
-        F.col("q1").alias("median"),
-        F.col("q2").alias("q3"),
-        (F.col("q0") - iqr * whisker).alias("low_fence"),
-        (F.col("q2") + iqr * whisker).alias("high_fence"),
+        "q1",
+        "median",
+        "q3",
+        (F.col("q1") - iqr * whisker).alias("low_fence"),
+        (F.col("q3") + iqr * whisker).alias("high_fence"),
     )
 
 
+def _fences(values: DataFrame, whisker: float) -> DataFrame:
+    q = quantiles_of_counts(values, [0.25, 0.5, 0.75], ["label"])
+    return _with_fences(q.select("label", F.col("q0").alias("q1"), F.col("q1").alias("median"), F.col("q2").alias("q3")), whisker)
+
+
 def holiday_fences(clean: DataFrame, whisker: float = 1.5) -> DataFrame:
     """Quartiles and fences per holiday label, computed exactly and distributed."""
     return _fences(_holiday_values(clean), whisker)
@@ -141,9 +145,14 @@ def holiday_box_stats(clean: DataFrame, whisker: float = 1.5) -> DataFrame:
     )
 
 
-def holiday_outliers(clean: DataFrame, whisker: float = 1.5) -> DataFrame:
-    """C rows strictly outside their holiday group's box-plot fences."""
-    fences = holiday_fences(clean, whisker).select("label", "low_fence", "high_fence")
+def holiday_outliers(clean: DataFrame, whisker: float = 1.5, box_stats: DataFrame | None = None) -> DataFrame:
+    """C rows strictly outside their holiday group's box-plot fences.
+
+    ``box_stats``: what :func:`holiday_box_stats` returned for the same rows,
+    if at hand; the quartiles are then not worked out again.
+    """
+    fences = holiday_fences(clean, whisker) if box_stats is None else _with_fences(box_stats, whisker)
+    fences = fences.select("label", "low_fence", "high_fence")
     labelled = clean.where(F.col("is_holiday").isNotNull()).withColumn("label", holiday_label())
     v = F.col(VALUE)
     return (

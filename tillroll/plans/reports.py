@@ -49,7 +49,7 @@ def eda_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
         "bottom_stores_by_total": lambda: kpis.bottom_stores_by_total(c),
         "holiday_mean": lambda: kpis.holiday_mean(c),
         "holiday_box_stats": lambda: dispersion.holiday_box_stats(c),
-        "holiday_outliers": lambda: dispersion.holiday_outliers(c),
+        "holiday_outliers": lambda: dispersion.holiday_outliers(c, box_stats=read_table(spark, f"{out}/holiday_box_stats")),
         "store_cv": lambda: dispersion.store_cv(c),
         "top_volatile_stores": lambda: dispersion.top_volatile_stores(c),
         "holiday_cv": lambda: dispersion.holiday_cv(c),
