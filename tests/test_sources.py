@@ -50,6 +50,35 @@ def test_csv_exports_load_into_the_wide_table(spark, scratch):
     assert rows == {(12.5, ' b, "x"', None, 2.5, None, 210.25), (12.5, None, 5, 2.5, None, 210.25)}
 
 
+def test_csv_dates_in_export_format_need_no_formatter(spark, scratch):
+    write(f"{scratch}/c.csv", HEADER + "1,2,2020-01-03,1.0,false,2020-01-04 10:00:00.000000\n")
+    plan = read_csv_feed(spark, f"{scratch}/c.csv")._jdf.queryExecution().optimizedPlan().toString()
+    assert "RLIKE(" in plan
+    assert plan.count("gettimestamp(") == 2  # once for each of the two columns, for texts of another shape
+
+
+@pytest.mark.parametrize("day", ["2020-1-3", "2020", "2020-02-30", "2020-01-03T", "+2020-01-03"])
+def test_csv_dates_of_another_shape_fail(spark, scratch, day):
+    # made-up export line whose date is no yyyy-MM-dd
+    write(f"{scratch}/d.csv", HEADER + f"1,2,{day},1.0,false,2020-01-04 10:00:00.000000\n")
+    with pytest.raises(Exception, match="malformed week_date"):
+        read_csv_feed(spark, f"{scratch}/d.csv").collect()
+
+
+@pytest.mark.parametrize("at", ["2020-01-04T10:00:00.000000", "2020-01-04 10:00:00", "2020-01-04 24:00:00.000000", "2020-01-04"])
+def test_csv_times_of_another_shape_fail(spark, scratch, at):
+    # made-up export line whose arrival time is no yyyy-MM-dd HH:mm:ss.SSSSSS
+    write(f"{scratch}/e.csv", HEADER + f"1,2,2020-01-03,1.0,false,{at}\n")
+    with pytest.raises(Exception, match="malformed loaded_at"):
+        read_csv_feed(spark, f"{scratch}/e.csv").collect()
+
+
+def test_csv_times_are_read_in_the_zone_of_the_export(spark, scratch):
+    write(f"{scratch}/f.csv", HEADER + "1,2,2020-01-03,1.0,false,2020-07-04 10:00:00.000000\n")
+    in_paris = read_csv_feed(spark, f"{scratch}/f.csv", time_zone="Europe/Paris").first()
+    assert in_paris["loaded_at"] == dt.datetime(2020, 7, 4, 8)
+
+
 def test_csv_malformed_date_fails(spark, scratch):
     write(f"{scratch}/b.csv", HEADER + "1,2,2020-13-45,1.0,false,2020-01-04 10:00:00.000000\n")
     with pytest.raises(Exception):
