@@ -1,6 +1,9 @@
 """Large tables are moved between tasks no more often than a job needs."""
 
 import datetime as dt
+import re
+
+from pyspark.sql import functions as F
 
 from tillroll.operators import dispersion, load, series_model
 from tillroll.operators.forecast import week_totals
@@ -28,6 +31,14 @@ def test_reconciled_forecast_keeps_the_parts_of_the_feed_small(spark):
     assert "REPARTITION_BY_NUM" in forecast._jdf.queryExecution().executedPlan().toString()
 
 
+def test_a_larger_feed_is_dealt_out_in_more_parts(spark):
+    _, stores, features = _inputs(spark)
+    feed = spark.range(5_000_000).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in FEED_SCHEMA])
+    plan = load.clean_totals(feed, stores, features, "dept_id")._jdf.queryExecution().logical().toString()
+    parts = [int(n) for n in re.findall(r"RepartitionByExpression .*?, (\d+)", plan)]
+    assert parts == [20]
+
+
 def test_model_inputs_are_made_without_moving_sales(spark):
     _, stores, features = _inputs(spark)
     series = spark.createDataFrame([], "store_id long, dept_id long, weeks array<struct<week_date: date, y: double>>")
