@@ -31,6 +31,15 @@ def test_reconciled_forecast_keeps_the_parts_of_the_feed_small(spark):
     assert "REPARTITION_BY_NUM" in forecast._jdf.queryExecution().executedPlan().toString()
 
 
+def test_reconciled_forecast_reads_no_moved_table_twice(spark):
+    totals = load.clean_totals(*_inputs(spark), "dept_id")
+    weeks = spark.createDataFrame([(dt.date(2023, 12, 29),)], "week_date date")
+    plan = reconciled_dept_forecast(totals, weeks=weeks)._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan.split("REPARTITION_BY_NUM")[0]
+    # The feed by store and week, then its weekly totals by series.
+    assert plan.count("REPARTITION_BY_NUM") == 2
+
+
 def test_a_larger_feed_is_dealt_out_in_more_parts(spark):
     _, stores, features = _inputs(spark)
     feed = spark.range(5_000_000).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in FEED_SCHEMA])

@@ -131,6 +131,19 @@ def test_departments_add_up_to_their_store(spark, folder):
         assert total == pytest.approx(store_forecast, rel=1e-9)
 
 
+def test_sales_without_a_department_are_a_department_of_their_own(spark):
+    weeks = [CUT + i * WEEK for i in range(-4, 4)]
+    cents = {(1, None): 500, (1, 7): 900, (None, 7): 300}
+    rows = [(store, dept, w, False, 1, c + 10 * i) for (store, dept), c in cents.items() for i, w in enumerate(weeks)]
+    totals = spark.createDataFrame(rows, "store_id long, dept_id long, week_date date, is_holiday boolean, rows long, cents long")
+    got = selection.reconciled_dept_forecast(totals).collect()
+    assert {(r["store_id"], r["dept_id"]) for r in got} == {(1, None), (1, 7)} and len(got) == 26
+    for week in {r["week_date"] for r in got}:
+        ahead = (week - weeks[0]).days // 7
+        assert sum(r["forecast"] for r in got if r["week_date"] == week) == pytest.approx(14 + 0.2 * ahead)
+    assert selection.reconciled_dept_forecast(totals.limit(0)).count() == 0
+
+
 def indicator(con, name):
     rows = con.execute(
         f"SELECT store_id, week_date, avg(DISTINCT {name}) FROM store_week_features WHERE {name} IS NOT NULL AND NOT isnan({name}) GROUP BY ALL"

reconciled_dept_forecast: forecast departments and stores in one pass

Symptom: The query moved far more data between tasks than it read.
Evidence: Over 19.5 million feed rows (0.35 GB) it wrote 1156 MB of shuffle data and read 2196 MB. Each task sent half-made fits and arrays for nearly every series, 597 MB in all; these and the dealt-out feed were read twice, for stores and for departments, and the feed was moved once more to find its latest week.
Fix: Weekly totals are moved as plain rows and fitted where a series comes together. Each total counts for its department and its store, so one pass forecasts both, and a window over store and week adds them up in place of two joins. The latest week is read from the feed without moving it.
Effect: at 1 GB of input CPU 1755 -> 933 s, shuffle 4.79 -> 2.86 GB, spill 0.00 -> 0.00 GB, read 1.58 -> 1.51 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 336 -> 353 MB; at 6 GB of input CPU 8822 -> 3631 s, shuffle 30.00 -> 17.64 GB, spill 0.00 -> 0.00 GB, read 9.53 -> 9.09 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 488 -> 488 MB; with hot keys, at 1 GB of input CPU 1360 -> 740 s, shuffle 3.97 -> 2.50 GB, spill 0.00 -> 0.00 GB, read 1.57 -> 1.50 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -1,19 +1,19 @@
 """Choosing a forecast method for each series, and making forecasts add up.
 
 A series is the weekly totals of one store, or of one department of a store.
-Each becomes a single row with its few hundred weeks in an array, on which
-fitting, testing and forecasting are plain expressions; no step after the one
-aggregation moves data again.
+Its totals are brought together once and become a single row with its few
+hundred weeks in an array, on which fitting, testing and forecasting are plain
+expressions.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.operators.forecast import EPOCH, week_totals, weeks_ahead
+from tillroll.operators.forecast import EPOCH, elapsed_weeks, week_totals, weeks_ahead
 
 #: First week of the test period.
 CUTOFF = "2023-10-06"
@@ -40,7 +40,7 @@ def _mean_error(test: Column, forecast: Callable[[Column], Column]) -> Column:
 
 
 def selected_forecasts(
-    totals: DataFrame, *keys: str, cutoff: str = CUTOFF, horizon: int = 13, alpha: float = 0.3
+    totals: DataFrame, *keys: str, cutoff: str = CUTOFF, horizon: int = 13, alpha: float = 0.3, weeks: DataFrame | None = None
 ) -> DataFrame:
     """Forecasts of the method that did best for each series on its dates from ``cutoff`` on.
 
@@ -50,6 +50,9 @@ def selected_forecasts(
     the earlier-named wins a tie.  The winner is fitted again on all dates.
     Series without dates on both sides of ``cutoff`` get no rows.
 
+    ``weeks``: a table with the same latest week_date as ``totals``, if one is
+    cheaper to read.
+
     Returns the keys, week_date (counted from the latest week of all series),
     method, mae, forecast (NULL where ``seasonal`` lacks its week) and trend,
     the value of the line over all dates.
@@ -62,7 +65,11 @@ def selected_forecasts(
         return F.struct(F.regr_intercept(y, "x").alias("a"), F.regr_slope(y, "x").alias("b"))
 
     points = lambda where: F.array_sort(F.collect_list(F.when(where, F.struct("week_date", "y"))))
-    series = weekly.groupBy(*keys).agg(
+    # The weeks of a series lie in many parts, so half-made fits and arrays would be larger to move than its weeks.
+    # A number of parts is given because parts merged by their small compressed size would fill a task's memory.
+    parts = int(totals.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    together = weekly.select(*keys, "week_date", "y").repartition(parts, *keys).withColumn("x", elapsed_weeks())
+    series = together.groupBy(*keys).agg(
         points(early).alias("fit"), points(~early).alias("test"), line(early).alias("fit_line"), line(F.lit(True)).alias("line")
     )
     series = series.where((F.size("fit") > 0) & (F.size("test") > 0)).withColumns(
@@ -80,7 +87,7 @@ def selected_forecasts(
     ]
     best = F.array_min(F.filter(F.array(*tried), lambda t: t["mae"].isNotNull()))
     chosen = series.withColumn("level", _smoothed(F.col("fit"), alpha)).withColumn("best", best)
-    ahead = weeks_ahead(chosen.withColumn("level", _smoothed(F.concat("fit", "test"), alpha)), weekly, horizon)
+    ahead = weeks_ahead(chosen.withColumn("level", _smoothed(F.concat("fit", "test"), alpha)), weekly if weeks is None else weeks, horizon)
     forecast = (
         F.when(F.col("best.method") == "trend", _at("line", date))
         .when(F.col("best.method") == "smoothing", F.col("level"))
@@ -94,31 +101,38 @@ def store_forecast_selection(totals: DataFrame, cutoff: str = CUTOFF) -> DataFra
     return selected_forecasts(totals, "store_id", cutoff=cutoff).drop("trend")
 
 
-def reconciled_dept_forecast(dept_totals: DataFrame, cutoff: str = CUTOFF) -> DataFrame:
+def reconciled_dept_forecast(dept_totals: DataFrame, cutoff: str = CUTOFF, weeks: DataFrame | None = None) -> DataFrame:
     """Department forecasts that add up to their store's forecast, which moves as well.
 
     The gap between a store's forecast and the sum of its departments is spread
     over all of them in proportion to their squared errors: the least change,
-    measured in each series' usual error.
+    measured in each series' usual error.  Each total counts for its department
+    and for its store, so one pass makes the forecasts of both.  ``weeks``: see
+    :func:`selected_forecasts`.
     """
-    forecast = F.coalesce("forecast", "trend")
-    error = F.pow(F.greatest("mae", F.lit(LEAST_ERROR)), 2)
-    depts = selected_forecasts(dept_totals, "store_id", "dept_id", cutoff=cutoff).select(
-        "store_id", "dept_id", "week_date", forecast.alias("base_forecast"), error.alias("error")
-    )
-    stores = selected_forecasts(dept_totals, "store_id", cutoff=cutoff).select(
-        "store_id", "week_date", forecast.alias("store_base"), error.alias("store_error")
+    of_store = F.col("of_store")
+    totals = dept_totals.withColumn("of_store", F.explode(F.array(F.lit(False), F.lit(True))))
+    totals = totals.withColumn("dept_id", F.when(~of_store, F.col("dept_id")))
+    forecasts = selected_forecasts(totals, "store_id", "dept_id", "of_store", cutoff=cutoff, weeks=dept_totals if weeks is None else weeks).select(
+        "store_id",
+        "dept_id",
+        "of_store",
+        "week_date",
+        F.coalesce("forecast", "trend").alias("base_forecast"),
+        F.pow(F.greatest("mae", F.lit(LEAST_ERROR)), 2).alias("error"),
     )
-    sums = depts.groupBy("store_id", "week_date").agg(F.sum("base_forecast").alias("base_sum"), F.sum("error").alias("error_sum"))
-    share = (F.col("store_base") - F.col("base_sum")) / (F.col("store_error") + F.col("error_sum"))
-    moved = stores.join(sums, ["store_id", "week_date"]).select(
-        "store_id", "week_date", share.alias("share"), (F.col("store_base") - F.col("store_error") * share).alias("store_forecast")
+    store_week = Window.partitionBy("store_id", "week_date")
+    of_depts = lambda c: F.sum(F.when(~of_store, F.col(c))).over(store_week)
+    of_whole = lambda c: F.max(F.when(of_store, F.col(c))).over(store_week)
+    share = (of_whole("base_forecast") - of_depts("base_forecast")) / (of_whole("error") + of_depts("error"))
+    shared = forecasts.where("store_id IS NOT NULL").withColumns(
+        {"share": share, "store_base": of_whole("base_forecast"), "store_error": of_whole("error")}
     )
-    return depts.join(moved, ["store_id", "week_date"]).select(
+    return shared.where(~of_store).select(
         "store_id",
         "dept_id",
         "week_date",
         "base_forecast",
         (F.col("base_forecast") + F.col("error") * F.col("share")).alias("forecast"),
-        "store_forecast",
+        (F.col("store_base") - F.col("store_error") * F.col("share")).alias("store_forecast"),
     )

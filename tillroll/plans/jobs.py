@@ -383,7 +383,8 @@ def store_forecast_selection(spark, data_dir, cutoff: str = selection.CUTOFF):
 
 
 def reconciled_dept_forecast(spark, data_dir, cutoff: str = selection.CUTOFF):
-    return selection.reconciled_dept_forecast(dept_totals(spark, data_dir), cutoff)
+    sold = load.drop_missing_sales(feed(spark, data_dir))
+    return selection.reconciled_dept_forecast(dept_totals(spark, data_dir), cutoff, weeks=sold)
 
 
 def indicator_store_forecast(spark, data_dir):
