@@ -5,7 +5,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from tillroll.operators import dispersion, load, series_model
+from tillroll.operators import dispersion, drivers, load, series_model
 from tillroll.operators.forecast import week_totals
 from tillroll.operators.selection import reconciled_dept_forecast
 from tillroll.sources.schemas import FEATURE_SCHEMA, FEED_SCHEMA, STORE_SCHEMA
@@ -40,6 +40,13 @@ def test_reconciled_forecast_reads_no_moved_table_twice(spark):
     assert plan.count("REPARTITION_BY_NUM") == 2
 
 
+def test_indicator_forecast_reads_the_feed_once(spark):
+    inputs = _inputs(spark)
+    totals = load.clean_totals(*inputs)
+    in_plan = lambda df: "REPARTITION_BY_NUM" in df._jdf.queryExecution().executedPlan().toString()
+    assert in_plan(totals) and not in_plan(drivers.indicator_store_forecast(totals, inputs[2]))
+
+
 def test_a_larger_feed_is_dealt_out_in_more_parts(spark):
     _, stores, features = _inputs(spark)
     feed = spark.range(5_000_000).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in FEED_SCHEMA])

@@ -7,6 +7,7 @@ small series made up for the tests.
 import collections
 import datetime as dt
 import itertools
+import math
 import statistics
 
 import numpy as np
@@ -15,7 +16,7 @@ import pytest
 from tests.oracle_compare import duck
 from tillroll.functions import clustering
 from tillroll.functions.sql_text import CENTS
-from tillroll.operators import patterns, selection
+from tillroll.operators import drivers, patterns, selection
 from tillroll.operators.load import WIDE_CTE
 from tillroll.plans import jobs
 
@@ -154,6 +155,21 @@ def indicator(con, name):
     return lambda store, week: next((v for w, v in reversed(found[store]) if w <= week), None)
 
 
+def test_rows_without_store_or_week_leave_the_indicator_forecast_alone(spark):
+    weeks = [CUT + i * WEEK for i in range(-60, 5)]
+    known = [(1, w, 3 + math.sin(i), 200 + math.sin(2 * i), 5 + math.sin(3 * i)) for i, w in enumerate(weeks)]
+    features = spark.createDataFrame(known + [(1, None, 9.0, 9.0, 9.0)], "store_id long, week_date date, fuel_price double, cpi double, unemployment double")
+    series = {1: {w: 100.0 + i * i % 17 for i, w in enumerate(weeks)}}
+    forecast = lambda series: {
+        (r["store_id"], r["week_date"]): r["forecast"]
+        for r in drivers.indicator_store_forecast(made_up_totals(spark, series), features).collect()
+    }
+    plain = forecast(series)
+    assert set(plain) == {(1, weeks[-1] + h * WEEK) for h in range(1, 14)} and None not in plain.values()
+    assert forecast({1: series[1] | {None: 7.0}, None: series[1]}) == pytest.approx(plain)
+    assert forecast({1: {w: 5.0 for w in weeks[:3]}}) == {}
+
+
 def test_indicator_forecast_equals_a_plain_fit(spark, folder):
     con = duck(folder)
     series, known = weekly(con, "store_id"), [indicator(con, c) for c in ("fuel_price", "cpi", "unemployment")]
